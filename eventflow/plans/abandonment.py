@@ -20,6 +20,7 @@ from eventflow.plans.events import (
     CLICKS,
     PURCHASES,
     decoded,
+    duckdb_inputs_sql,
     seconds,
 )
 from eventflow.sources.landed import CLICK_TOPIC, MESSAGE_KEY
@@ -135,3 +136,38 @@ def approx_purchase_gap_quantiles(spark: SparkSession, tables_dir: str, *,
     q_values = F.array(*[F.lit(q) for q in qs])
     return summary.select(F.posexplode("values").alias("i", "gap_s"), "n").select(
         F.element_at(q_values, F.col("i") + 1).alias("q"), F.col("gap_s").cast("double").alias("gap_s"), "n")
+
+
+# DuckDB reference SQL over the landed tables (views click_feed and purchase_feed).
+_ABANDONED_CTE = f"""WITH {duckdb_inputs_sql()},
+    flagged AS (
+      SELECT k.*, NOT EXISTS (
+        SELECT 1 FROM purchases b WHERE b.uid = k.uid
+          AND b.purchase_time > k.click_time - INTERVAL 5400 SECOND
+          AND b.purchase_time < k.click_time + INTERVAL 3660 SECOND) AS abandoned
+      FROM clicks k)
+"""
+
+ABANDONED_CLICKS_SQL = _ABANDONED_CTE + """
+SELECT log_partition, log_offset, uid, procode, click_time, value FROM flagged WHERE abandoned
+"""
+
+ABANDONED_CLICKS_PER_PRODUCT_SQL = _ABANDONED_CTE + """
+SELECT procode, count(*) AS clicks, count(*) FILTER (WHERE abandoned) AS abandoned,
+       count(DISTINCT uid) FILTER (WHERE abandoned) AS abandoning_users
+FROM flagged GROUP BY procode
+"""
+
+ABANDONMENT_BY_DAY_SQL = _ABANDONED_CTE + """
+SELECT CAST(click_time AT TIME ZONE 'UTC' AS DATE) AS click_date, count(*) AS clicks,
+       count(*) FILTER (WHERE abandoned) AS abandoned,
+       count(*) FILTER (WHERE abandoned) / count(*) AS abandoned_share
+FROM flagged GROUP BY 1
+"""
+
+USER_FUNNEL_SUMMARY_SQL = _ABANDONED_CTE + """
+SELECT uid, CAST(sum(c) AS BIGINT) AS clicks, CAST(sum(p) AS BIGINT) AS purchases,
+       CAST(sum(a) AS BIGINT) AS abandoned, min(t) AS first_click, max(t) AS last_click
+FROM (SELECT uid, 1 AS c, 0 AS p, CAST(abandoned AS INT) AS a, click_time AS t FROM flagged
+      UNION ALL SELECT uid, 0, 1, 0, NULL FROM purchases) GROUP BY uid
+"""

@@ -80,6 +80,7 @@ def duckdb_decoded_sql(table: str, where: str = "TRUE") -> str:
     body; a field counts only when its JSON type is a string.
     """
     return f"""
+    SELECT x.*, {duckdb_event_time_sql('x.time_text')} AS event_time FROM (
     SELECT m.*, obj,
            CASE WHEN json_type(obj, '$.uid') = 'VARCHAR' THEN json_extract_string(obj, '$.uid') END AS uid,
            CASE WHEN json_type(obj, '$.procode') = 'VARCHAR' THEN json_extract_string(obj, '$.procode') END AS procode,
@@ -89,7 +90,7 @@ def duckdb_decoded_sql(table: str, where: str = "TRUE") -> str:
       FROM (SELECT DISTINCT * FROM {table} WHERE {where}) t,
            LATERAL (SELECT regexp_replace(t.value, '([{{,][ \\t\\n\\r]*)([A-Za-z_$][A-Za-z0-9_$]*)[ \\t\\n\\r]*:',
                                           '\\1"\\2":', 'g') AS q) l
-    ) m
+    ) m) x
     """
 
 
@@ -101,3 +102,24 @@ def duckdb_event_time_sql(col: str) -> str:
       THEN try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', CAST({parts}[1] AS INT), CAST({parts}[2] AS INT),
              CAST({parts}[3] AS INT), CAST({parts}[4] AS INT), CAST({parts}[5] AS INT), CAST({parts}[6] AS INT)),
              '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' END"""
+
+
+def duckdb_minutes_sql(start: str, end: str) -> str:
+    """DuckDB expression: whole minutes from ``start`` to ``end`` truncated toward zero."""
+    diff = f"(epoch_us({end}) - epoch_us({start}))"
+    return f"(sign({diff}) * (abs({diff}) // 60000000))"
+
+
+def duckdb_inputs_sql() -> str:
+    """CTEs ``clicks`` (decoded BPE_CLICK messages), ``retry_clicks`` (both click topics) and
+    ``purchases`` (decoded purchase messages), for reference SQL."""
+    return f"""
+    dc AS ({duckdb_decoded_sql('click_feed')}),
+    clicks AS (SELECT topic, log_partition, log_offset, written_at, uid, procode, event_time AS click_time, value
+               FROM dc WHERE topic = 'BPE_CLICK' AND uid IS NOT NULL AND event_time IS NOT NULL),
+    all_clicks AS (SELECT topic, log_partition, log_offset, written_at, uid, procode, event_time AS click_time, value
+               FROM dc WHERE uid IS NOT NULL AND event_time IS NOT NULL),
+    dp AS ({duckdb_decoded_sql('purchase_feed')}),
+    purchases AS (SELECT log_partition, log_offset, written_at, uid, procode, event_time AS purchase_time, value
+                  FROM dp WHERE uid IS NOT NULL AND event_time IS NOT NULL)
+    """

@@ -25,6 +25,8 @@ from eventflow.plans.events import (
     decode_events,
     decoded,
     distinct_messages,
+    duckdb_inputs_sql,
+    duckdb_minutes_sql,
     instant,
     load,
     max_written_at,
@@ -284,3 +286,94 @@ def retry_pending_clicks(spark: SparkSession, tables_dir: str, *, until=None) ->
         "uid", "written_at", "log_partition", "log_offset", F.col("event_time").alias("purchase_time"))
     decided = decide_pending(clicks, purchases, instant(until))
     return decided.select("log_partition", "log_offset", "uid", "click_time", "outcome", "decided_at")
+
+
+# DuckDB reference SQL over the landed tables (views click_feed and purchase_feed).
+_AS_OF_SQL = "TIMESTAMPTZ '2025-03-08 12:00:00+00'"
+
+_JUDGED_AT_AS_OF_CTE = f"""WITH {duckdb_inputs_sql()},
+    store AS (
+      SELECT uid, purchase_time FROM (
+        SELECT *, row_number() OVER (PARTITION BY uid ORDER BY written_at DESC, log_partition DESC,
+                                     log_offset DESC) AS rn
+        FROM purchases WHERE written_at <= {_AS_OF_SQL}) s
+      WHERE rn = 1 AND {_AS_OF_SQL} < written_at + INTERVAL 5400 SECOND),
+    aged AS (SELECT k.*, {duckdb_minutes_sql('k.click_time', _AS_OF_SQL)} AS age_min FROM clicks k),
+    judged AS (
+      SELECT a.*, CASE WHEN a.age_min > 60 THEN NULL ELSE s.purchase_time END AS p_time,
+             CASE WHEN a.age_min > 60 THEN NULL ELSE {duckdb_minutes_sql('a.click_time', 's.purchase_time')} END AS gap_min,
+             CASE WHEN a.age_min > 60 THEN 'expired' WHEN s.uid IS NULL THEN 'pending'
+                  WHEN {duckdb_minutes_sql('a.click_time', 's.purchase_time')} > 60 THEN 'late_purchase'
+                  ELSE 'converted' END AS outcome
+      FROM aged a LEFT JOIN store s ON a.uid = s.uid)
+"""
+
+CLASSIFY_CLICKS_SQL = _JUDGED_AT_AS_OF_CTE + """
+SELECT log_partition, log_offset, uid, click_time, age_min, p_time AS purchase_time, gap_min, outcome FROM judged
+"""
+
+OUTCOME_COUNTS_BY_HOUR_SQL = _JUDGED_AT_AS_OF_CTE + """
+SELECT date_trunc('hour', click_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS click_hour, outcome,
+       count(*) AS clicks, count(DISTINCT uid) AS users
+FROM judged GROUP BY 1, 2
+"""
+
+ROUTE_BY_VERDICT_SQL = _JUDGED_AT_AS_OF_CTE + """
+SELECT log_partition, log_offset,
+       CASE WHEN outcome = 'pending' THEN 'BPE_CYCLE' ELSE 'BPE_OUTPUT' END AS destination, value
+FROM judged WHERE outcome IN ('pending', 'late_purchase')
+"""
+
+TOPIC_SINK_SQL = _JUDGED_AT_AS_OF_CTE + """
+SELECT CASE WHEN outcome = 'pending' THEN 'BPE_CYCLE' ELSE 'BPE_OUTPUT' END AS topic,
+       log_partition AS source_log_partition, log_offset AS source_log_offset, value
+FROM judged WHERE outcome <> 'converted'
+"""
+
+_UID_MESSAGES_CTE = f"""WITH {duckdb_inputs_sql()},
+    uid_clicks AS (SELECT * FROM dc WHERE topic = 'BPE_CLICK' AND uid IS NOT NULL),
+    uid_purchases AS (SELECT * FROM dp WHERE uid IS NOT NULL)
+"""
+
+LOOKUP_JOIN_SQL = _UID_MESSAGES_CTE + """
+SELECT c.log_partition, c.log_offset, c.uid, p.log_partition AS purchase_log_partition,
+       p.log_offset AS purchase_log_offset, p.written_at AS purchase_written_at, p.value AS purchase_value
+FROM uid_clicks c LEFT JOIN (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY written_at DESC, log_partition DESC,
+                                               log_offset DESC) AS rn FROM uid_purchases) WHERE rn = 1) p
+ON c.uid = p.uid
+"""
+
+ASOF_JOIN_TTL_SQL = _UID_MESSAGES_CTE + """
+SELECT log_partition, log_offset, uid, click_time,
+       CASE WHEN live THEN p_part END AS purchase_log_partition, CASE WHEN live THEN p_off END AS purchase_log_offset,
+       CASE WHEN live THEN p_w END AS purchase_written_at, CASE WHEN live THEN p_value END AS purchase_value
+FROM (
+  SELECT c.log_partition, c.log_offset, c.uid, c.click_time, p.log_partition AS p_part, p.log_offset AS p_off,
+         p.written_at AS p_w, p.value AS p_value, c.click_time < p.written_at + INTERVAL 5400 SECOND AS live,
+         row_number() OVER (PARTITION BY c.topic, c.log_partition, c.log_offset
+                            ORDER BY p.written_at DESC NULLS LAST, p.log_partition DESC, p.log_offset DESC) AS rn
+  FROM clicks c LEFT JOIN uid_purchases p ON c.uid = p.uid AND p.written_at <= c.click_time)
+WHERE rn = 1
+"""
+
+ABANDONED_CLICK_JOB_SQL = f"""WITH {duckdb_inputs_sql()},
+    looked AS (
+      SELECT c.*, p.purchase_time AS p_time, p.written_at AS p_w,
+             row_number() OVER (PARTITION BY c.topic, c.log_partition, c.log_offset
+                                ORDER BY p.written_at DESC NULLS LAST, p.log_partition DESC, p.log_offset DESC) AS rn
+      FROM all_clicks c LEFT JOIN purchases p ON c.uid = p.uid AND p.written_at <= c.written_at),
+    judged AS (
+      SELECT *, {duckdb_minutes_sql('click_time', 'written_at')} AS age_min,
+             CASE WHEN p_w IS NOT NULL AND written_at < p_w + INTERVAL 5400 SECOND THEN p_time END AS stored
+      FROM looked WHERE rn = 1),
+    decided AS (
+      SELECT *, CASE WHEN age_min > 60 THEN NULL ELSE {duckdb_minutes_sql('click_time', 'stored')} END AS gap_min,
+             CASE WHEN age_min > 60 THEN 'expired' WHEN stored IS NULL THEN 'pending'
+                  WHEN {duckdb_minutes_sql('click_time', 'stored')} > 60 THEN 'late_purchase' ELSE 'converted' END AS outcome
+      FROM judged)
+SELECT topic, log_partition, log_offset, uid, click_time, written_at AS judged_at, age_min, gap_min, outcome,
+       CASE WHEN outcome IN ('expired', 'late_purchase') THEN 'BPE_OUTPUT'
+            WHEN outcome = 'pending' THEN 'BPE_CYCLE' END AS destination
+FROM decided
+"""
