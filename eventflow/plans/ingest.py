@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.json_events import encode_event
 from eventflow.functions.times import utc_text
-from eventflow.plans.events import CLICKS, PURCHASES, decode_events, distinct_messages, load
+from eventflow.plans.events import CLICKS, PURCHASES, decode_events, distinct_messages, duckdb_decoded_sql, load
 from eventflow.sources.landed import MESSAGE_KEY, MESSAGE_SCHEMA, PURCHASE_TOPIC, read_messages
 from eventflow.sinks.topics import write_topic_messages
 
@@ -95,3 +95,27 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 def topic_landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged message table of both feeds (batch form of the landing merge)."""
     return distinct_messages(load(spark, tables_dir, CLICKS).unionByName(load(spark, tables_dir, PURCHASES)))
+
+
+# DuckDB reference SQL over the landed tables (views click_feed and purchase_feed).
+CLICK_INGEST_SQL = f"""WITH d AS ({duckdb_decoded_sql('click_feed')})
+SELECT topic, log_partition, log_offset, written_at, uid, procode, event_time AS click_time, value
+FROM d WHERE uid IS NOT NULL AND event_time IS NOT NULL
+"""
+
+PURCHASE_INGEST_SQL = f"""WITH d AS ({duckdb_decoded_sql('purchase_feed')})
+SELECT topic, log_partition, log_offset, written_at, uid, procode, event_time AS purchase_time, value
+FROM d WHERE uid IS NOT NULL AND event_time IS NOT NULL
+"""
+
+QUARANTINE_REASONS_SQL = f"""WITH d AS ({duckdb_decoded_sql('(SELECT * FROM click_feed UNION ALL SELECT * FROM purchase_feed)')})
+SELECT topic, log_partition, log_offset,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN obj IS NULL THEN 'not_json' WHEN uid IS NULL THEN 'no_uid'
+            WHEN event_time IS NULL THEN 'bad_time' END AS reason
+FROM d
+"""
+
+TOPIC_LANDING_UPSERT_SQL = """
+SELECT DISTINCT topic, log_partition, log_offset, written_at, msg_key, value
+FROM (SELECT * FROM click_feed UNION ALL SELECT * FROM purchase_feed)
+"""

@@ -14,6 +14,8 @@ from eventflow.plans.events import (
     TIMEOUT_MINUTES,
     decode_events,
     distinct_messages,
+    duckdb_decoded_sql,
+    duckdb_minutes_sql,
     instant,
     load,
 )
@@ -118,3 +120,61 @@ def cycle_resend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.when(resend, F.col("written_at"))).alias("first_resend"),
         F.max(F.when(resend, F.col("written_at"))).alias("last_resend"),
     ).where(F.col("resends") > 0)
+
+
+# DuckDB reference SQL over the landed tables (views click_feed and purchase_feed).
+_ALL_DECODED = f"""WITH d AS ({duckdb_decoded_sql('(SELECT * FROM click_feed UNION ALL SELECT * FROM purchase_feed)')})
+"""
+_CLICKS_DECODED = f"""WITH d AS ({duckdb_decoded_sql('click_feed')})
+"""
+
+DECODE_JSON_EVENTS_SQL = _ALL_DECODED + """
+SELECT topic, log_partition, log_offset, uid, procode, time_text, obj IS NULL AS corrupt FROM d
+"""
+
+PARSE_EVENT_TIME_SQL = _ALL_DECODED + """
+SELECT topic, log_partition, log_offset, time_text, event_time FROM d
+"""
+
+MINUTES_BETWEEN_SQL = _ALL_DECODED + f"""
+SELECT topic, log_partition, log_offset, event_time, written_at,
+       {duckdb_minutes_sql('event_time', 'written_at')} AS lag_min
+FROM d WHERE event_time IS NOT NULL
+"""
+
+MINUTES_SINCE_SQL = _CLICKS_DECODED + f"""
+SELECT topic, log_partition, log_offset, event_time AS click_time,
+       {duckdb_minutes_sql('event_time', "TIMESTAMPTZ '2025-03-08 12:00:00+00'")} AS age_min
+FROM d WHERE event_time IS NOT NULL
+"""
+
+ROUTE_BY_AGE_SQL = _CLICKS_DECODED + f"""
+SELECT topic, log_partition, log_offset, age_min, CASE WHEN age_min > 60 THEN 'over' ELSE 'within' END AS route, value
+FROM (SELECT *, {duckdb_minutes_sql('event_time', "TIMESTAMPTZ '2025-03-08 12:00:00+00'")} AS age_min
+      FROM d WHERE event_time IS NOT NULL)
+"""
+
+LATE_ARRIVAL_COUNTS_SQL = _ALL_DECODED + f"""
+SELECT topic, date_trunc('hour', written_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS arrival_hour,
+       count(*) AS messages, count(*) FILTER (WHERE event_time IS NULL) AS undecodable,
+       count(*) FILTER (WHERE {duckdb_minutes_sql('event_time', 'written_at')} > 60) AS late
+FROM d GROUP BY 1, 2
+"""
+
+DUPLICATE_MESSAGE_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM (SELECT * FROM click_feed UNION ALL SELECT * FROM purchase_feed)),
+r AS (SELECT *, CASE WHEN value IS NULL THEN NULL ELSE row_number() OVER (
+        PARTITION BY topic, value ORDER BY written_at, log_partition, log_offset) END AS rn FROM m)
+SELECT topic, CAST(written_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date, count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL) AS null_bodies, count(*) FILTER (WHERE rn > 1) AS repeats
+FROM r GROUP BY 1, 2
+"""
+
+CYCLE_RESEND_COUNTS_SQL = _CLICKS_DECODED + """
+SELECT uid, procode, event_time AS click_time,
+       count(*) FILTER (WHERE topic = 'BPE_CLICK') AS clicks, count(*) FILTER (WHERE topic = 'BPE_CYCLE') AS resends,
+       min(written_at) FILTER (WHERE topic = 'BPE_CYCLE') AS first_resend,
+       max(written_at) FILTER (WHERE topic = 'BPE_CYCLE') AS last_resend
+FROM d WHERE uid IS NOT NULL AND event_time IS NOT NULL
+GROUP BY uid, procode, event_time HAVING count(*) FILTER (WHERE topic = 'BPE_CYCLE') > 0
+"""

@@ -15,6 +15,7 @@ from eventflow.plans.events import (
     STORE_KEY_PREFIX,
     STORE_TTL_SECONDS,
     decode_events,
+    duckdb_decoded_sql,
     instant,
     load,
     max_written_at,
@@ -90,3 +91,35 @@ def stream_latest_ttl_changes(spark: SparkSession, tables_dir: str, *,
     horizon = max_written_at(spark, tables_dir, PURCHASES)
     writes = store_writes(messages).dropDuplicates(MESSAGE_KEY)
     return store_changes(writes, horizon, ttl_seconds=ttl_seconds)
+
+
+# DuckDB reference SQL over the landed purchase table (view purchase_feed).
+_WRITES_CTE = f"""WITH d AS ({duckdb_decoded_sql('purchase_feed')}),
+    writes AS (SELECT * FROM d WHERE uid IS NOT NULL)
+"""
+
+LATEST_PER_KEY_TTL_SQL = _WRITES_CTE + """
+SELECT uid, log_partition, log_offset, written_at, event_time AS purchase_time, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY uid ORDER BY written_at DESC, log_partition DESC, log_offset DESC) AS rn
+  FROM writes WHERE written_at <= TIMESTAMPTZ '2025-03-08 12:00:00+00')
+WHERE rn = 1 AND TIMESTAMPTZ '2025-03-08 12:00:00+00' < written_at + INTERVAL 5400 SECOND
+"""
+
+PURCHASE_STORE_SQL = _WRITES_CTE + """,
+    horizon AS (SELECT max(written_at) AS as_of FROM purchase_feed)
+SELECT 'BUY_' || uid AS store_key, uid, value, written_at, written_at + INTERVAL 5400 SECOND AS expires_at FROM (
+  SELECT w.*, h.as_of, row_number() OVER (PARTITION BY uid ORDER BY written_at DESC, log_partition DESC,
+                                          log_offset DESC) AS rn
+  FROM writes w, horizon h WHERE w.written_at <= h.as_of)
+WHERE rn = 1 AND as_of < written_at + INTERVAL 5400 SECOND
+"""
+
+STORE_CHANGES_SQL = _WRITES_CTE + """,
+    horizon AS (SELECT max(written_at) AS h FROM purchase_feed),
+    ordered AS (SELECT *, lead(written_at) OVER (PARTITION BY uid ORDER BY written_at, log_partition, log_offset) AS next_w
+                FROM writes)
+SELECT uid, 'upsert' AS change, written_at AS changed_at, value FROM writes
+UNION ALL
+SELECT uid, 'expire', written_at + INTERVAL 5400 SECOND, NULL FROM ordered, horizon
+WHERE (next_w IS NULL OR next_w >= written_at + INTERVAL 5400 SECOND) AND written_at + INTERVAL 5400 SECOND <= h
+"""

@@ -164,3 +164,75 @@ def sensor_latest_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_echo_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lines(spark, tables_dir).select("seq", "value")
+
+
+# DuckDB reference SQL over the landed sensor table (view sensor_lines).
+_TRIM = r"regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_READINGS_CTE = r"""WITH s AS (SELECT seq, source_file, value, string_split(value, ',') AS fs FROM sensor_lines),
+t AS (SELECT *, len(fs) AS n,
+        regexp_replace(fs[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f1,
+        regexp_replace(fs[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f2,
+        regexp_replace(fs[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f3 FROM s),
+v AS (SELECT *,
+        CASE WHEN regexp_full_match(f2, '[+-]?[0-9]+') THEN TRY_CAST(f2 AS BIGINT) END AS time,
+        CASE WHEN regexp_full_match(f3, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(f3 AS DOUBLE)
+             WHEN regexp_full_match(f3, '[+-]?NaN') THEN CAST('NaN' AS DOUBLE)
+             WHEN f3 = '-Infinity' THEN CAST('-Infinity' AS DOUBLE)
+             WHEN regexp_full_match(f3, '[+]?Infinity') THEN CAST('Infinity' AS DOUBLE) END AS temperature FROM t),
+c AS (SELECT *, CASE WHEN n < 3 THEN 'fields' WHEN time IS NULL THEN 'time'
+                     WHEN temperature IS NULL THEN 'temperature' END AS reason FROM v),
+readings AS (SELECT seq, source_file, f1 AS id, time, temperature FROM c WHERE reason IS NULL)
+"""
+
+SENSOR_INGEST_SQL = _READINGS_CTE + "SELECT * FROM readings"
+
+SENSOR_QUALITY_BY_FILE_SQL = _READINGS_CTE + """
+SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS parsed,
+       count(*) FILTER (WHERE reason = 'fields') AS bad_fields, count(*) FILTER (WHERE reason = 'time') AS bad_time,
+       count(*) FILTER (WHERE reason = 'temperature') AS bad_temperature
+FROM c GROUP BY source_file
+"""
+
+_HIGH = "(NOT isnan(temperature) AND temperature > 30)"
+
+SPLIT_TAGS_SQL = _READINGS_CTE + f"""
+SELECT seq, id, time, temperature, [CASE WHEN {_HIGH} THEN 'high' ELSE 'low' END] AS tags FROM readings
+"""
+
+SELECT_TAGS_SQL = _READINGS_CTE + f"""
+SELECT seq, id, time, temperature, 'high' AS tag FROM readings WHERE {_HIGH}
+"""
+
+SENSOR_SPLIT_UNION_SQL = _READINGS_CTE + f"""
+SELECT seq, id, time, temperature, 'high' AS tag FROM readings WHERE {_HIGH}
+UNION ALL SELECT seq, id, time, temperature, 'low' FROM readings WHERE NOT {_HIGH}
+UNION ALL SELECT seq, id, time, temperature, 'high' FROM readings WHERE {_HIGH}
+"""
+
+SENSOR_SIDE_OUTPUT_SQL = _READINGS_CTE + """
+SELECT seq, CASE WHEN NOT isnan(temperature) AND temperature > 10 THEN 'tag1' ELSE 'tag2' END AS route, id FROM readings
+"""
+
+CONNECT_COMAP_SQL = _READINGS_CTE + f"""
+SELECT seq, id, CASE WHEN {_HIGH} THEN temperature END AS temperature,
+       CASE WHEN {_HIGH} THEN 'warning' ELSE 'healthy' END AS status FROM readings
+"""
+
+RUNNING_SUM_SQL = _READINGS_CTE + """
+SELECT seq, id, first_value(time) OVER w AS time, sum(temperature) OVER w AS temperature
+FROM readings WINDOW w AS (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING)
+"""
+
+SENSOR_ROLLING_REDUCE_SQL = _READINGS_CTE + """
+SELECT seq, id, CASE WHEN n = 1 THEN time ELSE first_t + n - 1 END AS time,
+       CASE WHEN n = 1 THEN temperature ELSE temperature + 10 END AS temperature
+FROM (SELECT *, row_number() OVER w AS n, first_value(time) OVER w AS first_t
+      FROM readings WINDOW w AS (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING))
+"""
+
+SENSOR_LATEST_UPSERT_SQL = _READINGS_CTE + """
+SELECT id, seq, time, temperature FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM readings)
+WHERE rn = 1
+"""
+
+SENSOR_TOPIC_ECHO_SQL = "SELECT seq, value FROM sensor_lines"

@@ -83,3 +83,36 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
 def text_line_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines as landed (batch form of the line-feed ingest)."""
     return _lines(spark, tables_dir).select("seq", "source_file", "arrived_at", "value")
+
+
+# DuckDB reference SQL over the landed text table (view text_lines).
+_SPACE_SPLIT = """CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                      ELSE string_split(rtrim(value, ' '), ' ') END"""
+_WS_SPLIT = r"list_filter(regexp_split_to_array(value, '[ \t\n\v\f\r]+'), lambda x: x <> '')"
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest({_SPACE_SPLIT}) AS word FROM text_lines) GROUP BY word
+"""
+
+TOKENIZE_SPACE_SQL = f"""
+SELECT seq, CAST(pos AS INT) AS pos, toks[pos] AS token
+FROM (SELECT seq, {_SPACE_SPLIT} AS toks FROM text_lines), LATERAL (SELECT unnest(range(1, len(toks) + 1)) AS pos)
+"""
+
+TOKENIZE_WHITESPACE_SQL = f"""
+SELECT seq, CAST(pos AS INT) AS pos, toks[pos] AS token
+FROM (SELECT seq, {_WS_SPLIT} AS toks FROM text_lines), LATERAL (SELECT unnest(range(1, len(toks) + 1)) AS pos)
+"""
+
+STREAM_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest({_WS_SPLIT}) AS word FROM text_lines) GROUP BY word
+"""
+
+STREAM_RUNNING_COUNT_SQL = f"""
+SELECT seq, pos, word, count(*) OVER (PARTITION BY word ORDER BY seq, pos ROWS UNBOUNDED PRECEDING) AS running_count
+FROM (SELECT seq, CAST(pos AS INT) AS pos, toks[pos] AS word
+      FROM (SELECT seq, {_WS_SPLIT} AS toks FROM text_lines),
+           LATERAL (SELECT unnest(range(1, len(toks) + 1)) AS pos))
+"""
+
+LINE_FEED_INGEST_SQL = "SELECT seq, source_file, arrived_at, value FROM text_lines"

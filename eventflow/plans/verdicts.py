@@ -377,3 +377,45 @@ SELECT topic, log_partition, log_offset, uid, click_time, written_at AS judged_a
             WHEN outcome = 'pending' THEN 'BPE_CYCLE' END AS destination
 FROM decided
 """
+
+STREAM_DESTINATION_COUNTS_SQL = f"""WITH j AS ({ABANDONED_CLICK_JOB_SQL})
+SELECT date_trunc('hour', judged_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS arrival_hour,
+       coalesce(destination, 'dropped') AS destination, count(*) AS messages
+FROM j GROUP BY 1, 2
+"""
+
+_M = duckdb_minutes_sql
+RETRY_PENDING_CLICKS_SQL = f"""WITH {duckdb_inputs_sql()},
+    horizon AS (SELECT max(written_at) AS u FROM (SELECT written_at FROM click_feed
+                                                 UNION ALL SELECT written_at FROM purchase_feed)),
+    at_w AS (
+      SELECT c.*, p.purchase_time AS held_time, p.written_at AS held_w,
+             row_number() OVER (PARTITION BY c.topic, c.log_partition, c.log_offset
+                                ORDER BY p.written_at DESC NULLS LAST, p.log_partition DESC, p.log_offset DESC) AS rn
+      FROM clicks c LEFT JOIN purchases p ON c.uid = p.uid AND p.written_at <= c.written_at),
+    next_w AS (
+      SELECT c.topic, c.log_partition, c.log_offset, p.purchase_time AS next_time, p.written_at AS next_at,
+             row_number() OVER (PARTITION BY c.topic, c.log_partition, c.log_offset
+                                ORDER BY p.written_at ASC NULLS LAST, p.log_partition DESC, p.log_offset DESC) AS rn
+      FROM clicks c LEFT JOIN purchases p ON c.uid = p.uid AND p.written_at > c.written_at),
+    j AS (
+      SELECT a.*, n.next_time, n.next_at, h.u,
+             CASE WHEN a.held_w IS NOT NULL AND a.written_at < a.held_w + INTERVAL 5400 SECOND THEN a.held_time END AS held,
+             a.click_time + INTERVAL 3660 SECOND AS timeout_at
+      FROM at_w a JOIN next_w n USING (topic, log_partition, log_offset), horizon h
+      WHERE a.rn = 1 AND n.rn = 1)
+SELECT log_partition, log_offset, uid, click_time,
+  CASE WHEN written_at > u THEN 'pending'
+       WHEN {_M('click_time', 'written_at')} > 60 THEN 'expired'
+       WHEN held IS NOT NULL THEN CASE WHEN {_M('click_time', 'held')} > 60 THEN 'late_purchase' ELSE 'converted' END
+       WHEN next_at IS NOT NULL AND next_at < timeout_at AND next_at <= u
+         THEN CASE WHEN {_M('click_time', 'next_time')} > 60 THEN 'late_purchase' ELSE 'converted' END
+       WHEN timeout_at <= u THEN 'expired'
+       ELSE 'pending' END AS outcome,
+  CASE WHEN written_at > u THEN NULL
+       WHEN {_M('click_time', 'written_at')} > 60 THEN written_at
+       WHEN held IS NOT NULL THEN written_at
+       WHEN next_at IS NOT NULL AND next_at < timeout_at AND next_at <= u THEN next_at
+       WHEN timeout_at <= u THEN timeout_at END AS decided_at
+FROM j
+"""

@@ -20,6 +20,8 @@ CASES = {
     "lookup_join": (verdicts.lookup_join, verdicts.LOOKUP_JOIN_SQL),
     "asof_join_ttl": (verdicts.asof_join_ttl, verdicts.ASOF_JOIN_TTL_SQL),
     "abandoned_click_job": (verdicts.clicks_judged_on_arrival, verdicts.ABANDONED_CLICK_JOB_SQL),
+    "stream_destination_counts": (verdicts.destination_counts, verdicts.STREAM_DESTINATION_COUNTS_SQL),
+    "retry_pending_clicks": (verdicts.retry_pending_clicks, verdicts.RETRY_PENDING_CLICKS_SQL),
 }
 
 
