@@ -44,3 +44,20 @@ def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 __all__ = ["MESSAGE_SCHEMA", "MESSAGE_KEY", "read_messages", "stream_messages", "table_path",
            "CLICK_TOPIC", "RETRY_TOPIC", "PURCHASE_TOPIC", "OUTPUT_TOPIC"]
+
+
+def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: list[str], *,
+                   starting_offsets: str = "latest", **options: str) -> DataFrame:
+    """Live topics through Spark's Kafka connector, in the landed message shape.
+
+    ``startingOffsets=latest`` reads only messages written after the subscription; later runs
+    resume from the offsets committed in the query's checkpoint.
+    """
+    raw = (spark.readStream.format("kafka")
+           .option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", ",".join(topics))
+           .option("startingOffsets", starting_offsets)
+           .options(**options).load())
+    return raw.selectExpr(
+        "CAST(offset AS BIGINT) AS log_offset", "topic", "CAST(partition AS INT) AS log_partition",
+        "timestamp AS written_at", "CAST(key AS STRING) AS msg_key", "CAST(value AS STRING) AS value")
