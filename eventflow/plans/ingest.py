@@ -119,3 +119,15 @@ TOPIC_LANDING_UPSERT_SQL = """
 SELECT DISTINCT topic, log_partition, log_offset, written_at, msg_key, value
 FROM (SELECT * FROM click_feed UNION ALL SELECT * FROM purchase_feed)
 """
+
+
+def topic_landing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge both landed feeds into a fresh message table, replaying the click feed once more
+    to show that a replay adds nothing, and return the table."""
+    from eventflow.session import fresh_dir
+
+    target = fresh_dir(spark, "landing") + "/messages"
+    for table in (CLICKS, PURCHASES, CLICKS):
+        merge_messages(spark, load(spark, tables_dir, table), target)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(target).select(
+        "topic", "log_partition", "log_offset", "written_at", "msg_key", "value")

@@ -52,3 +52,15 @@ def multi_topic_source(spark: SparkSession, tables_dir: str, *, start=DEFAULT_ST
     out = fresh_dir(spark, "multi-topic-source")
     run_subscription(spark, table_path(tables_dir, "click_feed"), out, [CLICK_TOPIC, RETRY_TOPIC], start)
     return read_subscription(spark, out)
+
+
+# DuckDB reference SQL over the landed click table (view click_feed), default parameters.
+TOPIC_SOURCE_SQL = """
+SELECT DISTINCT topic, log_partition, log_offset, written_at, value FROM click_feed
+WHERE topic = 'BPE_CLICK' AND written_at >= TIMESTAMPTZ '2025-03-08 00:00:00+00'
+"""
+
+MULTI_TOPIC_SOURCE_SQL = """
+SELECT DISTINCT topic, log_partition, log_offset, written_at, value FROM click_feed
+WHERE topic IN ('BPE_CLICK', 'BPE_CYCLE') AND written_at >= TIMESTAMPTZ '2025-03-08 00:00:00+00'
+"""
