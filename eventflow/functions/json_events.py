@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventflow.functions.once import with_columns_once
+
 # Marker field closing the wrapper object; its escaped name cannot appear in an unquoted name.
 _END_FIELD = "\u0000eventflow_end"
 _END_FIELD_JSON = "\\u0000eventflow_end"
@@ -43,7 +45,7 @@ def parse_body(value: Column, fields=EVENT_FIELDS) -> Column:
     return F.from_json(wrapped, _wrapper_schema(fields), JSON_OPTIONS)
 
 
-def body_fields(parsed: Column, fields=EVENT_FIELDS) -> list[Column]:
+def body_fields(parsed: Column, fields=EVENT_FIELDS) -> dict[str, Column]:
     """``is_object`` and one string column per field from a :func:`parse_body` result.
 
     ``is_object`` is true when the body is exactly one JSON object.  Each named field holds the
@@ -52,16 +54,16 @@ def body_fields(parsed: Column, fields=EVENT_FIELDS) -> list[Column]:
     """
     body = parsed.getField("m")
     is_object = F.coalesce(parsed.getField(_END_FIELD).isNotNull() & body.isNotNull(), F.lit(False))
-    cols = [is_object.alias("is_object")]
+    cols = {"is_object": is_object}
     for name in fields:
-        cols.append(F.when(is_object, _string_field(body.getField(name))).alias(name))
+        cols[name] = F.when(is_object, _string_field(body.getField(name)))
     return cols
 
 
 def with_decoded_body(df: DataFrame, value: str = "value", fields=EVENT_FIELDS) -> DataFrame:
     """Add ``is_object`` and the string ``fields`` of each body; the body is parsed once."""
-    parsed = df.withColumn("_parsed", parse_body(F.col(value), fields))
-    return parsed.select(*[F.col(c) for c in df.columns], *body_fields(F.col("_parsed"), fields))
+    parsed = with_columns_once(df, {"_parsed": parse_body(F.col(value), fields)})
+    return with_columns_once(parsed, body_fields(F.col("_parsed"), fields)).drop("_parsed")
 
 
 def encode_event(uid: Column, procode: Column, time_text: Column) -> Column:

@@ -10,10 +10,10 @@ Plan, chosen so that no key is ever processed as one group:
 1. Both sides get a time bucket (``bucket_seconds`` wide).  They are unioned and shuffled once
    on ``(key, bucket)``; one sorted window pass gives each left row the nearest right row inside
    its own bucket.  A hot key is thus spread over as many tasks as it has busy buckets.
-2. Right rows are reduced to one summary row per ``(key, bucket)`` (map-side partial
-   aggregation), left rows to their distinct ``(key, bucket)``.  A window over the key on this
-   small table carries the nearest right row across buckets; its size per key is bounded by the
-   number of buckets the key touches, not by the key's row count.
+2. The same shuffled rows are reduced to one summary row per ``(key, bucket)``: the bucket's
+   best right row and whether it holds left rows.  A window over the key on this small table
+   carries the nearest right row across buckets; its size per key is bounded by the number of
+   buckets the key touches, not by the key's row count.
 3. Left rows with no match inside their bucket take the carried row, through an equi-join on
    ``(key, bucket)`` that reuses the partitioning of step 1.
 
@@ -48,6 +48,7 @@ def asof_join(
     tie_breakers: Sequence[str] = (),
     left_id: Sequence[str] | None = None,
     bucket_seconds: int = 3600,
+    max_gap_seconds: int | None = None,
     match: str = "match",
 ) -> DataFrame:
     """Return ``left`` with one extra struct column ``match``.
@@ -55,6 +56,11 @@ def asof_join(
     ``match`` holds ``right_time``, the ``tie_breakers`` and the ``payload`` columns of the
     matched right row, or is null.  ``left_time`` may be an expression (e.g. a shifted time).
     Left rows with a null key or time get a null match.
+
+    ``max_gap_seconds`` bounds how far apart a useful match can be (a TTL, a band).  Then each
+    right row is also copied into the following ``ceil(max_gap / bucket)`` buckets (preceding,
+    for ``forward``) and steps 2-3 are skipped: one shuffle and one window pass in total.  A match
+    farther away than the gap may then be reported as null, never as a wrong row.
     """
     if direction not in ("backward", "forward"):
         raise ValueError("direction must be 'backward' or 'forward'")
@@ -79,6 +85,9 @@ def asof_join(
         tb_struct.alias("_tb"),
         m_struct.alias("_m"),
     )
+    if max_gap_seconds is not None:
+        copies = -(-int(max_gap_seconds) // int(bucket_seconds))
+        r = r.withColumn("_b", F.explode(F.sequence(F.col("_b"), F.col("_b") + F.lit(copies * sign), F.lit(sign))))
     m_type = r.schema["_m"].dataType
     tb_type = r.schema["_tb"].dataType
     lid = F.struct(*[F.col(c) for c in left_id]) if left_id else F.lit(None).cast("int")
@@ -99,26 +108,36 @@ def asof_join(
         F.lit(None).cast(lid_type).alias("_lid"),
     )
 
+    # One shuffle of both sides on (key, bucket); the window pass and the per-bucket summary
+    # below both read this exchange.
+    union = lsel.unionByName(rsel).repartition("_k", "_b")
+
     # Step 1: nearest right row inside the bucket, one sorted pass per (key, bucket).
     w = Window.partitionBy("_k", "_b").orderBy("_o", "_kind", "_tb", "_lid")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = lsel.unionByName(rsel).select(
+    inside = union.select(
         "*",
         F.last("_m", ignorenulls=True).over(running).alias("_in"),
         (F.lag("_lid").over(w).eqNullSafe(F.col("_lid")) & F.col("_lid").isNotNull()).alias("_dup")
         if left_id else F.lit(False).alias("_dup"),
     ).where((F.col("_kind") == left_kind) & ~F.col("_dup"))
 
-    # Step 2: nearest right row in an earlier (backward) or later (forward) bucket.
-    summary = r.groupBy("_k", "_b").agg(F.max_by("_m", F.struct("_o", "_tb")).alias("_m"))
-    buckets = lsel.where(F.col("_k").isNotNull() & F.col("_b").isNotNull()).select("_k", "_b").distinct()
-    carried_w = (Window.partitionBy("_k").orderBy(F.col("_b") * sign, "_kind")
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (buckets.select("_k", "_b", F.lit(0).alias("_kind"), F.lit(None).cast(m_type).alias("_m"))
-               .unionByName(summary.select("_k", "_b", F.lit(1).alias("_kind"), "_m"))
-               .select("_k", "_b", "_kind", F.last("_m", ignorenulls=True).over(carried_w).alias("_fb"))
-               .where(F.col("_kind") == 0)
-               .drop("_kind"))
+    if max_gap_seconds is not None:
+        return inside.select(*[F.col(c) for c in left_cols], F.col("_in").alias(match))
+
+    # Step 2: nearest right row in an earlier (backward) or later (forward) bucket, carried over
+    # one summary row per (key, bucket): the bucket's best right row and whether it has left rows.
+    is_right = F.col("_kind") == right_kind
+    summary = (union.where(F.col("_k").isNotNull() & F.col("_b").isNotNull())
+               .groupBy("_k", "_b")
+               .agg(F.max_by(F.when(is_right, F.col("_m")), F.when(is_right, F.struct("_o", "_tb"))).alias("_m"),
+                    F.max((~is_right).cast("int")).alias("_has_left")))
+    carried_w = (Window.partitionBy("_k").orderBy(F.col("_b") * sign)
+                 .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (summary.select("_k", "_b", "_has_left",
+                              F.last("_m", ignorenulls=True).over(carried_w).alias("_fb"))
+               .where(F.col("_has_left") == 1)
+               .drop("_has_left"))
 
     # Step 3: fall back to the carried row where the bucket had none.
     joined = inside.join(carried, ["_k", "_b"], "left")

@@ -27,13 +27,14 @@ from eventflow.sources.landed import CLICK_TOPIC, MESSAGE_KEY
 
 
 def flag_abandoned(clicks: DataFrame, purchases: DataFrame, *, before: int = BAND_BEFORE_SECONDS,
-                   after: int = BAND_AFTER_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+                   after: int = BAND_AFTER_SECONDS, bucket_seconds: int | None = None) -> DataFrame:
     """``clicks`` (with ``uid``, ``click_time`` and the message key) once per message, plus a
     boolean ``abandoned``.  ``purchases`` needs ``uid`` and ``purchase_time``."""
     matched = asof_join(
         clicks, purchases.select("uid", "purchase_time"),
         key="uid", left_time=F.col("click_time") + seconds(after), right_time="purchase_time",
-        direction="backward", inclusive=False, left_id=MESSAGE_KEY, bucket_seconds=bucket_seconds,
+        direction="backward", inclusive=False, left_id=MESSAGE_KEY,
+        bucket_seconds=bucket_seconds or before + after, max_gap_seconds=before + after,
     )
     saved = F.col("match.purchase_time") > F.col("click_time") - seconds(before)
     return matched.select(*clicks.columns, (~F.coalesce(saved, F.lit(False))).alias("abandoned"))
@@ -48,7 +49,7 @@ def clicks_and_purchases(spark: SparkSession, tables_dir: str, click_cols):
 
 
 def abandoned_clicks(spark: SparkSession, tables_dir: str, *, before: int = BAND_BEFORE_SECONDS,
-                     after: int = BAND_AFTER_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+                     after: int = BAND_AFTER_SECONDS, bucket_seconds: int | None = None) -> DataFrame:
     """Every abandoned click message with its body unchanged."""
     cols = ["topic", "log_partition", "log_offset", "uid", "procode", "click_time", "value"]
     clicks, purchases = clicks_and_purchases(spark, tables_dir, cols)

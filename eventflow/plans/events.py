@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.json_events import with_decoded_body
+from eventflow.functions.once import with_columns_once
 from eventflow.functions.times import parse_event_time, utc_instant
 from eventflow.sources.landed import MESSAGE_KEY, read_messages, table_path
+from eventflow.sources.spread import spread
 
 # Constants of the abandoned-click job.
 STORE_TTL_SECONDS = 5400      # a stored purchase expires 5400 s after it was written
@@ -40,15 +42,15 @@ def instant(value) -> Column:
 
 
 def load(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return read_messages(spark, table_path(tables_dir, table))
+    return spread(read_messages(spark, table_path(tables_dir, table)), *MESSAGE_KEY)
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """Add ``is_object``, ``uid``, ``procode``, ``time_text``, ``event_time`` and ``decoded``
     (a string uid and a valid time)."""
     d = with_decoded_body(messages).withColumnRenamed("time", "time_text")
-    return (d.withColumn("event_time", parse_event_time(F.col("time_text")))
-             .withColumn("decoded", F.col("uid").isNotNull() & F.col("event_time").isNotNull()))
+    timed = with_columns_once(d, {"event_time": parse_event_time(F.col("time_text"))})
+    return timed.withColumn("decoded", F.col("uid").isNotNull() & F.col("event_time").isNotNull())
 
 
 def decoded(spark: SparkSession, tables_dir: str, table: str, topics=None) -> DataFrame:

@@ -72,7 +72,8 @@ def store_changes(writes: DataFrame, horizon, *, ttl_seconds: int = STORE_TTL_SE
     nxt = asof_join(
         ranked, writes.select("uid", F.col("written_at").alias("n_written_at")),
         key="uid", left_time="written_at", right_time="n_written_at",
-        direction="forward", inclusive=False, match="next_write", bucket_seconds=bucket_seconds)
+        direction="forward", inclusive=False, match="next_write",
+        bucket_seconds=bucket_seconds, max_gap_seconds=ttl_seconds)
     expires = F.col("written_at") + seconds(ttl_seconds)
     expire = nxt.where(
         ~F.col("_later_same_instant")

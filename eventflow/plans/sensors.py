@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.functions.once import with_columns_once
 from eventflow.functions.readings import parse_reading
 from eventflow.operators.prefix import keyed_running
 from eventflow.operators.store import latest_per_key
 from eventflow.sources.lines import read_sensor_lines
 from eventflow.sources.paths import table_path
+from eventflow.sources.spread import spread
 
 SENSORS = "sensor_lines"
 HIGH_ABOVE = 30.0     # split threshold for high / low tags
@@ -25,13 +27,13 @@ ROLLING_TEMPERATURE_STEP = 10.0
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_sensor_lines(spark, table_path(tables_dir, SENSORS))
+    return spread(read_sensor_lines(spark, table_path(tables_dir, SENSORS)), "seq")
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
     """Lines plus ``id``, ``time``, ``temperature`` and the failure ``reason`` (null if parsed)."""
-    return lines.withColumn("_r", parse_reading(F.col("value"))).select(
-        *lines.columns, "_r.id", "_r.time", "_r.temperature", "_r.reason")
+    parsed = with_columns_once(lines, {"_r": parse_reading(F.col("value"))})
+    return parsed.select(*lines.columns, "_r.id", "_r.time", "_r.temperature", "_r.reason")
 
 
 def readings(lines: DataFrame) -> DataFrame:

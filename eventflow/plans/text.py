@@ -9,12 +9,13 @@ from eventflow.functions.tokens import space_tokens, whitespace_tokens
 from eventflow.operators.prefix import keyed_running
 from eventflow.sources.lines import read_text_lines
 from eventflow.sources.paths import table_path
+from eventflow.sources.spread import spread
 
 TEXT = "text_lines"
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_text_lines(spark, table_path(tables_dir, TEXT))
+    return spread(read_text_lines(spark, table_path(tables_dir, TEXT)), "seq")
 
 
 def space_token_rows(lines: DataFrame) -> DataFrame:

@@ -152,7 +152,7 @@ def lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def asof_join_ttl(spark: SparkSession, tables_dir: str, *, ttl_seconds: int = STORE_TTL_SECONDS,
-                  bucket_seconds: int = 3600) -> DataFrame:
+                  bucket_seconds: int | None = None) -> DataFrame:
     """Each decoded click with the purchase its user's store held at the click's event time."""
     clicks = decoded(spark, tables_dir, CLICKS, [CLICK_TOPIC]).select(
         *MESSAGE_KEY, "uid", F.col("event_time").alias("click_time"))
@@ -163,7 +163,8 @@ def asof_join_ttl(spark: SparkSession, tables_dir: str, *, ttl_seconds: int = ST
     matched = asof_join(
         clicks, purchases, key="uid", left_time="click_time", right_time="purchase_written_at",
         payload=["purchase_value"], tie_breakers=["purchase_log_partition", "purchase_log_offset"],
-        direction="backward", inclusive=True, left_id=MESSAGE_KEY, bucket_seconds=bucket_seconds,
+        direction="backward", inclusive=True, left_id=MESSAGE_KEY,
+        bucket_seconds=bucket_seconds or ttl_seconds, max_gap_seconds=ttl_seconds,
     )
     live = F.col("click_time") < F.col("match.purchase_written_at") + seconds(ttl_seconds)
     m = F.when(live, F.col("match"))
@@ -176,7 +177,7 @@ def asof_join_ttl(spark: SparkSession, tables_dir: str, *, ttl_seconds: int = ST
 
 
 def judge_on_arrival(clicks: DataFrame, purchases: DataFrame, *, ttl_seconds: int = STORE_TTL_SECONDS,
-                     bucket_seconds: int = 3600) -> DataFrame:
+                     bucket_seconds: int | None = None) -> DataFrame:
     """Judge each click at its own ``written_at`` against the store at that instant.
 
     ``clicks``: message key, ``written_at``, ``uid``, ``click_time`` (+ any payload such as
@@ -190,7 +191,8 @@ def judge_on_arrival(clicks: DataFrame, purchases: DataFrame, *, ttl_seconds: in
     matched = asof_join(
         clicks, p, key="uid", left_time="written_at", right_time="p_written_at",
         payload=["purchase_time"], tie_breakers=["p_log_partition", "p_log_offset"],
-        direction="backward", inclusive=True, left_id=MESSAGE_KEY, bucket_seconds=bucket_seconds,
+        direction="backward", inclusive=True, left_id=MESSAGE_KEY,
+        bucket_seconds=bucket_seconds or ttl_seconds, max_gap_seconds=ttl_seconds,
     )
     live = F.col("written_at") < F.col("match.p_written_at") + seconds(ttl_seconds)
     age = minutes_between(F.col("click_time"), F.col("written_at"))
@@ -245,7 +247,7 @@ def decide_pending(clicks: DataFrame, purchases: DataFrame, until: Column, *,
     common = dict(key="uid", right_time="p_written_at", payload=["purchase_time"],
                   tie_breakers=["p_log_partition", "p_log_offset"], bucket_seconds=bucket_seconds)
     at_w = asof_join(clicks, p, left_time="written_at", direction="backward", inclusive=True,
-                     left_id=MESSAGE_KEY, match="at_w", **common)
+                     left_id=MESSAGE_KEY, match="at_w", max_gap_seconds=ttl_seconds, **common)
     both = asof_join(at_w, p, left_time="written_at", direction="forward", inclusive=False,
                      match="next_w", **common)
     w = F.col("written_at")
