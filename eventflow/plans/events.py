@@ -24,7 +24,6 @@ TIMEOUT_MINUTES = 60          # a click older than 60 whole minutes is abandoned
 BAND_BEFORE_SECONDS = 5400    # steady state: a purchase up to 90 min before the click saves it
 BAND_AFTER_SECONDS = 3660     # ... or up to 61 min after it
 DEFAULT_AS_OF = "2025-03-08 12:00:00"
-STORE_KEY_PREFIX = "BUY_"
 
 CLICKS = "click_feed"
 PURCHASES = "purchase_feed"

@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventflow.functions.store_keys import prefixed_key
 from eventflow.functions.times import parse_event_time
 from eventflow.operators.asof import asof_join
 from eventflow.operators.store import latest_per_key
 from eventflow.plans.events import (
     DEFAULT_AS_OF,
     PURCHASES,
-    STORE_KEY_PREFIX,
     STORE_TTL_SECONDS,
     decode_events,
     duckdb_decoded_sql,
@@ -54,7 +54,7 @@ def purchase_store(spark: SparkSession, tables_dir: str, *, as_of=None,
     if as_of is None:
         as_of = max_written_at(spark, tables_dir, PURCHASES)
     view = store_view(store_writes(load(spark, tables_dir, PURCHASES)), as_of, ttl_seconds)
-    return view.select(F.concat(F.lit(STORE_KEY_PREFIX), F.col("uid")).alias("store_key"), "uid", "value",
+    return view.select(prefixed_key(F.col("uid")).alias("store_key"), "uid", "value",
                        "written_at", (F.col("written_at") + seconds(ttl_seconds)).alias("expires_at"))
 
 

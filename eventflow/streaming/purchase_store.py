@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.operators.store import latest_per_key
-from eventflow.plans.events import STORE_KEY_PREFIX, STORE_TTL_SECONDS, seconds
+from eventflow.functions.store_keys import prefixed_key
+from eventflow.plans.events import STORE_TTL_SECONDS, seconds
 from eventflow.plans.purchase_store import store_changes, store_writes
 from eventflow.session import fresh_dir
 from eventflow.sources.landed import MESSAGE_KEY, table_path
@@ -40,7 +41,7 @@ CHANGE_SCHEMA = T.StructType([
 def kv_upserts(writes: DataFrame, ttl_seconds: int = STORE_TTL_SECONDS) -> DataFrame:
     """``key, value, ttl_seconds`` rows: the last write per key of a batch."""
     last = latest_per_key(writes, "uid", ["written_at", "log_partition", "log_offset"], ["value"])
-    return last.select(F.concat(F.lit(STORE_KEY_PREFIX), F.col("uid")).alias("key"), "value",
+    return last.select(prefixed_key(F.col("uid")).alias("key"), "value",
                        F.lit(ttl_seconds).alias("ttl_seconds"))
 
 
@@ -94,7 +95,7 @@ def store_table(spark: SparkSession, out_dir: str, as_of, ttl_seconds: int = STO
     expires = F.col("written_at") + seconds(ttl_seconds)
     at = F.lit(as_of)
     return (state.where((F.col("written_at") <= at) & (at < expires))
-                 .select(F.concat(F.lit(STORE_KEY_PREFIX), F.col("uid")).alias("store_key"), "uid", "value",
+                 .select(prefixed_key(F.col("uid")).alias("store_key"), "uid", "value",
                          "written_at", expires.alias("expires_at")))
 
 
