@@ -24,7 +24,7 @@ from eventflow.session import fresh_dir
 from eventflow.sources.landed import MESSAGE_KEY, table_path
 from eventflow.streaming.click_job import message_stream
 from eventflow.streaming.runner import run_to_end
-from eventflow.streaming.state import VersionedState, read_batches, write_batch
+from eventflow.streaming.state import VersionedState, persisted, read_batches, write_batch
 
 WRITE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("log_partition", T.IntegerType()),
@@ -60,24 +60,25 @@ def send_upserts(upserts: DataFrame, client_factory: Callable[[], object]) -> No
 
 def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, state: VersionedState, *,
                 ttl_seconds: int, upsert_sink: Callable[[], object] | None) -> None:
-    if batch.isEmpty():
-        return
-    writes = store_writes(batch).persist()
-    write_batch(batch.join(writes.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
-                .select(*MESSAGE_KEY, "written_at", "value"), f"{out_dir}/quarantine", batch_id)
-    previous = state.before(batch_id)
-    horizon = batch.agg(F.max("written_at")).first()[0]
-    candidates = previous.unionByName(writes)
-    changes = store_changes(candidates, horizon, ttl_seconds=ttl_seconds)
-    fresh = changes.where(F.col("change") == "expire").unionByName(
-        writes.select("uid", F.lit("upsert").alias("change"), F.col("written_at").alias("changed_at"), "value"))
-    write_batch(fresh, f"{out_dir}/changes", batch_id)
-    live = latest_per_key(candidates, "uid", ["written_at", "log_partition", "log_offset"],
-                          [c for c in WRITE_SCHEMA.fieldNames() if c != "uid"])
-    state.write(batch_id, live.where(F.col("written_at") + seconds(ttl_seconds) > F.lit(horizon)))
-    if upsert_sink is not None:
-        send_upserts(kv_upserts(writes, ttl_seconds), upsert_sink)
-    writes.unpersist()
+    with persisted(batch):
+        if batch.isEmpty():
+            return
+        writes = store_writes(batch).persist()
+        write_batch(batch.join(writes.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+                    .select(*MESSAGE_KEY, "written_at", "value"), f"{out_dir}/quarantine", batch_id)
+        previous = state.before(batch_id)
+        horizon = batch.agg(F.max("written_at")).first()[0]
+        candidates = previous.unionByName(writes)
+        changes = store_changes(candidates, horizon, ttl_seconds=ttl_seconds)
+        fresh = changes.where(F.col("change") == "expire").unionByName(
+            writes.select("uid", F.lit("upsert").alias("change"), F.col("written_at").alias("changed_at"), "value"))
+        write_batch(fresh, f"{out_dir}/changes", batch_id)
+        live = latest_per_key(candidates, "uid", ["written_at", "log_partition", "log_offset"],
+                              [c for c in WRITE_SCHEMA.fieldNames() if c != "uid"])
+        state.write(batch_id, live.where(F.col("written_at") + seconds(ttl_seconds) > F.lit(horizon)))
+        if upsert_sink is not None:
+            send_upserts(kv_upserts(writes, ttl_seconds), upsert_sink)
+        writes.unpersist()
 
 
 def run_store_job(spark: SparkSession, purchases_path: str, out_dir: str, *, ttl_seconds: int = STORE_TTL_SECONDS,

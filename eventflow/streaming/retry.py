@@ -22,7 +22,7 @@ from eventflow.session import fresh_dir
 from eventflow.sources.landed import CLICK_TOPIC, MESSAGE_KEY, OUTPUT_TOPIC, PURCHASE_TOPIC, table_path
 from eventflow.streaming.click_job import STORE_SCHEMA, message_stream
 from eventflow.streaming.runner import run_to_end
-from eventflow.streaming.state import VersionedState, read_batches, write_batch
+from eventflow.streaming.state import VersionedState, persisted, read_batches, write_batch
 
 PENDING_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("log_partition", T.IntegerType()),
@@ -39,29 +39,30 @@ DECIDED_SCHEMA = T.StructType([
 
 def retry_round(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, pending: VersionedState,
                 store: VersionedState, ttl_seconds: int = STORE_TTL_SECONDS) -> None:
-    if batch.isEmpty():
-        return
-    d = decode_events(batch).where("decoded").persist()
-    new_clicks = d.where(F.col("topic") == CLICK_TOPIC).select(
-        *MESSAGE_KEY, "written_at", "uid", F.col("event_time").alias("click_time"), "value")
-    purchases = d.where(F.col("topic") == PURCHASE_TOPIC).select(
-        "uid", "written_at", "log_partition", "log_offset", F.col("event_time").alias("purchase_time"))
-    until = batch.agg(F.max("written_at")).first()[0]
-    clicks = pending.before(batch_id).unionByName(new_clicks)
-    known = store.before(batch_id).unionByName(purchases)
-    decided = decide_pending(clicks, known, F.lit(until), ttl_seconds=ttl_seconds).persist()
-    done = decided.where(F.col("decided_at").isNotNull())
-    write_batch(done.select(*DECIDED_SCHEMA.fieldNames()), f"{out_dir}/decided", batch_id)
-    write_batch(done.where(F.col("outcome").isin("expired", "late_purchase"))
-                .select(F.lit(OUTPUT_TOPIC).alias("topic"), F.col("log_partition").alias("source_log_partition"),
-                        F.col("log_offset").alias("source_log_offset"), "value"),
-                f"{out_dir}/topics", batch_id, partition_by=["topic"])
-    pending.write(batch_id, decided.where(F.col("decided_at").isNull()))
-    live = latest_per_key(known, "uid", ["written_at", "log_partition", "log_offset"],
-                          ["written_at", "log_partition", "log_offset", "purchase_time"])
-    store.write(batch_id, live.where(F.col("written_at") + seconds(ttl_seconds) > F.lit(until)))
-    decided.unpersist()
-    d.unpersist()
+    with persisted(batch):
+        if batch.isEmpty():
+            return
+        d = decode_events(batch).where("decoded").persist()
+        new_clicks = d.where(F.col("topic") == CLICK_TOPIC).select(
+            *MESSAGE_KEY, "written_at", "uid", F.col("event_time").alias("click_time"), "value")
+        purchases = d.where(F.col("topic") == PURCHASE_TOPIC).select(
+            "uid", "written_at", "log_partition", "log_offset", F.col("event_time").alias("purchase_time"))
+        until = batch.agg(F.max("written_at")).first()[0]
+        clicks = pending.before(batch_id).unionByName(new_clicks)
+        known = store.before(batch_id).unionByName(purchases)
+        decided = decide_pending(clicks, known, F.lit(until), ttl_seconds=ttl_seconds).persist()
+        done = decided.where(F.col("decided_at").isNotNull())
+        write_batch(done.select(*DECIDED_SCHEMA.fieldNames()), f"{out_dir}/decided", batch_id)
+        write_batch(done.where(F.col("outcome").isin("expired", "late_purchase"))
+                    .select(F.lit(OUTPUT_TOPIC).alias("topic"), F.col("log_partition").alias("source_log_partition"),
+                            F.col("log_offset").alias("source_log_offset"), "value"),
+                    f"{out_dir}/topics", batch_id, partition_by=["topic"])
+        pending.write(batch_id, decided.where(F.col("decided_at").isNull()))
+        live = latest_per_key(known, "uid", ["written_at", "log_partition", "log_offset"],
+                              ["written_at", "log_partition", "log_offset", "purchase_time"])
+        store.write(batch_id, live.where(F.col("written_at") + seconds(ttl_seconds) > F.lit(until)))
+        decided.unpersist()
+        d.unpersist()
 
 
 def run_retry_loop(spark: SparkSession, clicks_path: str, purchases_path: str, out_dir: str, *,

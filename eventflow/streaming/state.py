@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """``df`` kept (memory, spilling to disk) while the block runs, then released.
+
+    A ``foreachBatch`` function that writes several outputs from one micro-batch would otherwise
+    run the batch's plan (scan, decode, de-duplication state) once per output.  A lost cached
+    block is recomputed from the batch's fixed source offsets.
+    """
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -10,6 +10,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from eventflow.session import RECOMMENDED_CONF
+
 TABLES = ["click_feed", "purchase_feed", "sensor_lines", "text_lines"]
 
 
@@ -22,11 +24,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[*]")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+    builder = SparkSession.builder.master("local[*]")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    builder = builder.config("spark.sql.shuffle.partitions", "8")
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
