@@ -27,20 +27,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+def _row_reader() -> Callable[[pd.DataFrame], list[dict]]:
+    """A function turning a pandas batch into row dicts.  It is built per call, so it travels to
+    the workers by value with the closure that uses it."""
+    def rows_of(pdf: pd.DataFrame) -> list[dict]:
+        # Float columns keep NaN as a value; missing values elsewhere become None.
+        rows = pdf.astype(object)
+        for c in pdf.columns:
+            if not pd.api.types.is_float_dtype(pdf[c]):
+                rows[c] = rows[c].where(pdf[c].notna(), None)
+        return rows.to_dict("records")
+    return rows_of
+
+
 def map_rows(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.StructType | str) -> DataFrame:
     """Apply ``fn`` to every row; a ``None`` result drops the row."""
     schema = _schema(df, schema)
     names = schema.fieldNames()
+    _rows = _row_reader()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def _rows(pdf: pd.DataFrame) -> list[dict]:
-            # Float columns keep NaN as a value; missing values elsewhere become None.
-            rows = pdf.astype(object)
-            for c in pdf.columns:
-                if not pd.api.types.is_float_dtype(pdf[c]):
-                    rows[c] = rows[c].where(pdf[c].notna(), None)
-            return rows.to_dict("records")
-
         for pdf in batches:
             out = [r for r in (fn(row) for row in _rows(pdf)) if r is not None]
             yield pd.DataFrame(out, columns=names)
@@ -50,15 +56,9 @@ def map_rows(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.StructT
 
 def filter_rows(df: DataFrame, predicate: Callable[[dict], bool]) -> DataFrame:
     """Keep the rows for which ``predicate`` is true."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def _rows(pdf: pd.DataFrame) -> list[dict]:
-            # Float columns keep NaN as a value; missing values elsewhere become None.
-            rows = pdf.astype(object)
-            for c in pdf.columns:
-                if not pd.api.types.is_float_dtype(pdf[c]):
-                    rows[c] = rows[c].where(pdf[c].notna(), None)
-            return rows.to_dict("records")
+    _rows = _row_reader()
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             keep = [bool(predicate(row)) for row in _rows(pdf)]
             yield pdf[keep]
@@ -70,16 +70,9 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: T
     """Apply a one-to-many ``fn`` to every row and concatenate the results."""
     schema = _schema(df, schema)
     names = schema.fieldNames()
+    _rows = _row_reader()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def _rows(pdf: pd.DataFrame) -> list[dict]:
-            # Float columns keep NaN as a value; missing values elsewhere become None.
-            rows = pdf.astype(object)
-            for c in pdf.columns:
-                if not pd.api.types.is_float_dtype(pdf[c]):
-                    rows[c] = rows[c].where(pdf[c].notna(), None)
-            return rows.to_dict("records")
-
         for pdf in batches:
             out = [r for row in _rows(pdf) for r in fn(row)]
             yield pd.DataFrame(out, columns=names)
@@ -95,24 +88,18 @@ def fold_per_key(df: DataFrame, key: str, order: Sequence[str], fn: Callable[[di
     schema.
     """
     names = df.columns
+    _rows = _row_reader()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def _rows(pdf: pd.DataFrame) -> list[dict]:
-            # Float columns keep NaN as a value; missing values elsewhere become None.
-            rows = pdf.astype(object)
-            for c in pdf.columns:
-                if not pd.api.types.is_float_dtype(pdf[c]):
-                    rows[c] = rows[c].where(pdf[c].notna(), None)
-            return rows.to_dict("records")
-
-        acc: dict = {}
+        # Rows arrive sorted by key, so only the current key's accumulator is kept.
+        current, acc = object(), None
         for pdf in batches:
             out = []
             for row in _rows(pdf):
                 k = row[key]
-                step = row if k not in acc else fn(acc[k], row)
-                acc[k] = step
-                out.append(step)
+                acc = fn(acc, row) if k == current else row
+                current = k
+                out.append(acc)
             yield pd.DataFrame(out, columns=names)
 
     ordered = df.repartition(key).sortWithinPartitions(key, *order)
