@@ -44,11 +44,13 @@ def purchase_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, source_path: str, target_dir: str, time_name: str) -> dict[str, str]:
-    """Land ``source_path`` as ``<target_dir>/good`` and ``<target_dir>/quarantine``."""
+    """Land ``source_path`` as ``<target_dir>/good`` and ``<target_dir>/quarantine``.
+
+    Existing folders are never replaced: a rerun takes a new ``target_dir``."""
     good, quarantine = validate_messages(read_messages(spark, source_path), time_name)
     paths = {"good": f"{target_dir}/good", "quarantine": f"{target_dir}/quarantine"}
-    good.write.mode("overwrite").parquet(paths["good"])
-    quarantine.write.mode("overwrite").parquet(paths["quarantine"])
+    good.write.mode("errorifexists").parquet(paths["good"])
+    quarantine.write.mode("errorifexists").parquet(paths["quarantine"])
     return paths
 
 

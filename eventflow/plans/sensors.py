@@ -60,11 +60,12 @@ def sensor_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def run_sensor_ingest(spark: SparkSession, source_path: str, target_dir: str) -> dict[str, str]:
-    """Write ``<target_dir>/readings`` and ``<target_dir>/quarantine``; reruns overwrite."""
+    """Write ``<target_dir>/readings`` and ``<target_dir>/quarantine``; existing folders are
+    never replaced, so a rerun takes a new ``target_dir``."""
     lines = read_sensor_lines(spark, source_path)
     paths = {"readings": f"{target_dir}/readings", "quarantine": f"{target_dir}/quarantine"}
-    readings(lines).write.mode("overwrite").parquet(paths["readings"])
-    sensor_quarantine(lines).write.mode("overwrite").parquet(paths["quarantine"])
+    readings(lines).write.mode("errorifexists").parquet(paths["readings"])
+    sensor_quarantine(lines).write.mode("errorifexists").parquet(paths["quarantine"])
     return paths
 
 

@@ -114,7 +114,7 @@ def run_echo(spark: SparkSession, lines_path: str, out: str, label: str = "senso
     def batch(b: DataFrame, batch_id: int) -> None:
         b = b.persist()
         write_batch(b, f"{out}/messages", batch_id)
-        label_lines(b.orderBy("seq"), label).coalesce(1).write.mode("overwrite").text(f"{out}/printed/batch_id={batch_id}")
+        write_batch(label_lines(b.orderBy("seq"), label).coalesce(1), f"{out}/printed", batch_id, fmt="text")
         b.unpersist()
 
     run_to_end(lines.writeStream.foreachBatch(batch), f"{out}/checkpoint")

@@ -44,12 +44,26 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(ids)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one batch's rows to ``root/batch_id=<n>``, replacing an earlier attempt."""
+def _committed(spark: SparkSession, folder: str) -> bool:
+    fs, hpath = _fs(spark, folder)
+    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS"))
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None,
+                fmt: str = "parquet") -> None:
+    """Write one batch's rows to ``root/batch_id=<n>`` once.
+
+    A batch replayed after a failure computes the same rows from the same state versions, so an
+    output that was already committed is kept as it is.  Only an uncommitted, partial attempt of
+    this same batch folder is replaced.
+    """
+    folder = f"{root}/batch_id={batch_id}"
+    if _committed(df.sparkSession, folder):
+        return
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/batch_id={batch_id}")
+    writer.format(fmt).save(folder)
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
