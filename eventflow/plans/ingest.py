@@ -2,8 +2,9 @@
 
 ``validate_messages`` gives every distinct message exactly one place: the typed table when the
 body decodes (string uid, valid time), else the quarantine with the first failing reason of
-``null_value``, ``not_json``, ``no_uid``, ``bad_time``.  The jobs overwrite their outputs, so a
-rerun leaves the same tables.
+``null_value``, ``not_json``, ``no_uid``, ``bad_time``.  The landing jobs write new folders and
+never replace existing ones; merging into the message table inserts only unseen keys, so a
+replayed batch adds nothing.
 """
 
 from __future__ import annotations

@@ -2,9 +2,8 @@
 
 Two transports share one message shape (``topic``, ``value`` plus any position columns): a
 Kafka producer through Spark's Kafka connector, and a Parquet landing partitioned by ``topic``
-that the readers in :mod:`eventflow.sources.landed` consume.  Both are at-least-once for
-Kafka; the Parquet landing of one batch is overwritten as a whole, so a retried batch rewrites
-the same files.
+that the readers in :mod:`eventflow.sources.landed` consume.  Kafka delivery is at-least-once;
+the Parquet landing refuses an existing folder unless the caller asks to append.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ def kafka_options(bootstrap_servers: str, **extra: str) -> dict[str, str]:
 
 
 def write_topic_messages(messages: DataFrame, target: str, *, kafka: dict[str, str] | None = None,
-                         mode: str = "overwrite") -> None:
+                         mode: str = "errorifexists") -> None:
     """Write ``messages`` (with ``topic`` and ``value`` columns) to their topics.
 
     With ``kafka`` options the rows go to Kafka (one writer serves every topic); otherwise they

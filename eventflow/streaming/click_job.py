@@ -14,7 +14,7 @@ for ``dedupe_hours``).  Each micro-batch then:
 4. writes the next store version: per uid the last-written purchase, dropping entries already
    expired at the batch's latest arrival.
 
-A replayed batch reads the same store version and overwrites the same outputs, so a restart
+A replayed batch reads the same store version and keeps the outputs it already committed, so a restart
 from the checkpoint neither loses nor repeats output.
 """
 

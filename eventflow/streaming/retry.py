@@ -6,7 +6,7 @@ pending clicks kept from earlier rounds plus the batch's new clicks, and the pur
 instant lies at or before ``until``: the timeout (``expired``) or the store holding a purchase
 (``late_purchase`` or ``converted``).  Decided clicks are written once, under the round's batch
 id, and expired and late ones also go to ``BPE_OUTPUT``; the rest stay pending for the next
-round.  A replayed round rereads the same state versions and rewrites the same files.
+round.  A replayed round rereads the same state versions and keeps the files it committed.
 """
 
 from __future__ import annotations

@@ -77,7 +77,7 @@ class VersionedState:
     """A state table rewritten once per micro-batch under ``root/batch_id=<n>``.
 
     ``before(n)`` returns the last version written by an earlier batch, so a replayed batch sees
-    the same state as its first attempt and rewrites the same next version.
+    the same state as its first attempt and computes the same next version.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
