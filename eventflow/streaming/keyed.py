@@ -1,43 +1,86 @@
-"""Per-key running state on a stream (Spark's arbitrary stateful processing).
+"""Per-key running aggregates on a stream, emitted for every record.
 
-``running_per_key`` keeps, per key, the number of rows seen and the first value of a column,
-and emits every input row with its running count and the key's first value.  Within a
-micro-batch a key's rows are ordered by the given columns before folding, so the result equals
-the batch computation in arrival order; across batches the order is arrival order.  State lives
-in Spark's state store and survives restarts through the checkpoint.
+Each micro-batch is handled as a batch computation plus a small state table:
+
+1. inside the batch, :func:`eventflow.operators.prefix.keyed_running` gives every row its
+   key's running count (and first value) in arrival order, computed block-wise, so a hot key
+   is split over many tasks rather than gathered into one;
+2. the state version left by the previous batch holds one row per key (rows seen so far and
+   the key's first value); joining it adds the earlier batches' count to every row;
+3. the next state version is the previous one merged with the batch's per-key totals, which
+   are combined before the shuffle.
+
+Across batches, the order is arrival order.  A replayed batch reads the same state version and
+keeps the outputs it already committed, so a restart neither loses nor repeats a record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-
-def running_per_key(df: DataFrame, *, key: str, order: Sequence[str], first_col: str | None = None,
-                    output_schema: T.StructType) -> DataFrame:
-    """Add ``running_count`` (and ``first_value`` of ``first_col``) per ``key`` to a stream.
-
-    ``output_schema`` is the input schema plus ``running_count bigint`` (and ``first_value``
-    with the type of ``first_col``).
-    """
-    first_type = df.schema[first_col].dataType.simpleString() if first_col else "bigint"
-    state_schema = f"seen long, first {first_type}"
-    order = list(order)
-
-    def fold(keys, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
-        seen, first = (state.get if state.exists else (0, None))
-        if first is None and first_col and len(rows):
-            first = rows[first_col].iloc[0]
-        rows["running_count"] = seen + pd.RangeIndex(1, len(rows) + 1)
-        if first_col:
-            rows["first_value"] = first
-        state.update((int(seen + len(rows)), first if first_col else None))
-        yield rows[[f.name for f in output_schema.fields]]
-
-    return df.groupBy(key).applyInPandasWithState(
-        fold, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+from eventflow.operators.prefix import keyed_running
+from eventflow.streaming.runner import run_to_end
+from eventflow.streaming.state import VersionedState, persisted, read_batches, write_batch
+
+
+def state_schema(df: DataFrame, key: str, first_col: str | None) -> T.StructType:
+    fields = [T.StructField(key, df.schema[key].dataType), T.StructField("seen", T.LongType())]
+    if first_col:
+        fields.append(T.StructField("first", df.schema[first_col].dataType))
+    return T.StructType(fields)
+
+
+def running_batch(batch: DataFrame, previous: DataFrame, *, key: str, order: str, then_by: Sequence[str] = (),
+                  first_col: str | None = None, block_size: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+    """``(rows, next_state)`` for one micro-batch: every row with ``running_count`` (and
+    ``first_value``) continued from ``previous``, and the merged per-key state."""
+    inside = keyed_running(batch, key=key, order=order, then_by=then_by, first_col=first_col,
+                           block_size=block_size)
+    prev = previous.select(*[F.col(c).alias(f"_p_{c}") for c in previous.columns])
+    joined = inside.join(prev, inside[key].eqNullSafe(prev[f"_p_{key}"]), "left")
+    cols = [F.col(c) for c in batch.columns]
+    cols.append((F.coalesce(F.col("_p_seen"), F.lit(0)) + F.col("running_count")).alias("running_count"))
+    if first_col:
+        cols.append(F.when(F.col("_p_seen").isNotNull(), F.col("_p_first")).otherwise(F.col("first_value"))
+                    .alias("first_value"))
+    rows = joined.select(*cols)
+
+    aggs = [F.count(F.lit(1)).alias("_b_seen")]
+    if first_col:
+        aggs.append(F.min_by(first_col, F.struct(order, *then_by)).alias("_b_first"))
+    totals = batch.groupBy(F.col(key).alias("_b_key")).agg(*aggs)
+    merged = totals.join(prev, totals["_b_key"].eqNullSafe(prev[f"_p_{key}"]), "full")
+    state = [F.coalesce(F.col(f"_p_{key}"), F.col("_b_key")).alias(key),
+             (F.coalesce(F.col("_p_seen"), F.lit(0)) + F.coalesce(F.col("_b_seen"), F.lit(0))).alias("seen")]
+    if first_col:
+        state.append(F.when(F.col("_p_seen").isNotNull(), F.col("_p_first")).otherwise(F.col("_b_first"))
+                     .alias("first"))
+    return rows, merged.select(*state)
+
+
+def run_running_per_key(spark: SparkSession, stream: DataFrame, out_dir: str, *, key: str, order: str,
+                        then_by: Sequence[str] = (), first_col: str | None = None,
+                        block_size: int = 1_000_000, finish=None) -> None:
+    """Run the stream to its end, writing ``<out_dir>/rows`` per batch (``finish`` may reshape
+    the rows first) and the per-key state under ``<out_dir>/state``."""
+    state = VersionedState(spark, f"{out_dir}/state", state_schema(stream, key, first_col))
+
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch):
+            if batch.isEmpty():
+                return
+            rows, next_state = running_batch(batch, state.before(batch_id), key=key, order=order,
+                                             then_by=then_by, first_col=first_col, block_size=block_size)
+            write_batch(finish(rows) if finish else rows, f"{out_dir}/rows", batch_id)
+            state.write(batch_id, next_state)
+
+    run_to_end(stream.writeStream.foreachBatch(batch_fn), f"{out_dir}/checkpoint")
+
+
+def read_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """Every emitted row of a :func:`run_running_per_key` job."""
+    return read_batches(spark, f"{out_dir}/rows", schema).drop("batch_id")

@@ -17,7 +17,7 @@ from eventflow.plans.sensors import (
 from eventflow.session import fresh_dir
 from eventflow.sources.lines import stream_sensor_lines
 from eventflow.sources.paths import table_path
-from eventflow.streaming.keyed import running_per_key
+from eventflow.streaming.keyed import read_rows, run_running_per_key
 from eventflow.streaming.runner import run_to_end
 from eventflow.streaming.state import VersionedState, read_batches, write_batch
 
@@ -27,8 +27,10 @@ READING_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("time", T.LongType()),
     T.StructField("temperature", T.DoubleType()),
 ])
-ROLLING_SCHEMA = T.StructType([*READING_SCHEMA.fields, T.StructField("running_count", T.LongType()),
-                               T.StructField("first_value", T.LongType())])
+REDUCED_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+    T.StructField("time", T.LongType()), T.StructField("temperature", T.DoubleType()),
+])
 
 
 def _sink(df: DataFrame, out: str, name: str) -> None:
@@ -37,26 +39,34 @@ def _sink(df: DataFrame, out: str, name: str) -> None:
 
 def run_rolling_reduce(spark: SparkSession, lines_path: str, out: str, max_files_per_trigger: int | None = None) -> None:
     """Rolling per-sensor reduce, one record per reading; failing lines go to a quarantine.
-    Per-sensor count and first time live in the state store, so a restart continues them."""
+    Per-sensor count and first time live in a versioned state table, so a restart continues
+    them; the running counts inside a batch are computed block-wise, so a busy sensor is not
+    gathered into one task."""
     lines = stream_sensor_lines(spark, lines_path, max_files_per_trigger)
     parsed = with_parsed(lines)
     _sink(parsed.where(F.col("reason").isNotNull()).select("seq", "source_file", "value", "reason"),
           out, "quarantine")
-    state = running_per_key(readings(stream_sensor_lines(spark, lines_path, max_files_per_trigger)),
-                            key="id", order=["seq"], first_col="time", output_schema=ROLLING_SCHEMA)
-    n = F.col("running_count")
-    reduced = state.select(
-        "seq", "id",
-        F.when(n == 1, F.col("time")).otherwise(F.col("first_value") + n - 1).alias("time"),
-        F.when(n == 1, F.col("temperature")).otherwise(F.col("temperature") + ROLLING_TEMPERATURE_STEP)
-        .alias("temperature"))
-    _sink(reduced, out, "reduced")
+    def reduce_step(rows: DataFrame) -> DataFrame:
+        n = F.col("running_count")
+        return rows.select(
+            "seq", "id",
+            F.when(n == 1, F.col("time")).otherwise(F.col("first_value") + n - 1).alias("time"),
+            F.when(n == 1, F.col("temperature")).otherwise(F.col("temperature") + ROLLING_TEMPERATURE_STEP)
+            .alias("temperature"))
+
+    run_running_per_key(spark, readings(stream_sensor_lines(spark, lines_path, max_files_per_trigger)),
+                        f"{out}/reduced", key="id", order="seq", first_col="time", finish=reduce_step)
+
+
+def rolling_reduced(spark: SparkSession, out: str) -> DataFrame:
+    """Every reading emitted by :func:`run_rolling_reduce`."""
+    return read_rows(spark, f"{out}/reduced", REDUCED_SCHEMA)
 
 
 def sensor_rolling_reduce_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "sensor-rolling")
     run_rolling_reduce(spark, table_path(tables_dir, SENSORS), out)
-    return spark.read.parquet(f"{out}/reduced").select("seq", "id", "time", "temperature")
+    return rolling_reduced(spark, out).select("seq", "id", "time", "temperature")
 
 
 def run_split_union(spark: SparkSession, lines_path: str, out: str, max_files_per_trigger: int | None = None) -> None:

@@ -10,7 +10,7 @@ from eventflow.functions.tokens import whitespace_tokens
 from eventflow.session import fresh_dir
 from eventflow.sources.lines import stream_text_lines
 from eventflow.sources.paths import table_path
-from eventflow.streaming.keyed import running_per_key
+from eventflow.streaming.keyed import read_rows, run_running_per_key
 from eventflow.streaming.runner import run_to_end
 from eventflow.streaming.state import read_batches, write_batch
 
@@ -70,11 +70,16 @@ def run_running_count(spark: SparkSession, lines_path: str, out_dir: str,
                       max_files_per_trigger: int | None = None) -> None:
     """Emit every token with the number of equal tokens seen so far (per-word state)."""
     tokens = token_stream(stream_text_lines(spark, lines_path, max_files_per_trigger))
-    counted = running_per_key(tokens, key="word", order=["seq", "pos"], output_schema=RUNNING_SCHEMA)
-    run_to_end(counted.writeStream.format("parquet").option("path", f"{out_dir}/tokens"), f"{out_dir}/checkpoint")
+    run_running_per_key(spark, tokens, out_dir, key="word", order="seq", then_by=["pos"], block_size=100_000,
+                        finish=lambda rows: rows.select(*RUNNING_SCHEMA.fieldNames()))
+
+
+def running_tokens(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every token emitted by :func:`run_running_count` with its running count."""
+    return read_rows(spark, out_dir, RUNNING_SCHEMA).select(*RUNNING_SCHEMA.fieldNames())
 
 
 def stream_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "running-count")
     run_running_count(spark, table_path(tables_dir, TEXT), out)
-    return spark.read.schema(RUNNING_SCHEMA).parquet(f"{out}/tokens")
+    return running_tokens(spark, out)

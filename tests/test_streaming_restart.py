@@ -128,7 +128,7 @@ def test_text_streams_across_restart(spark, pieces, sf0001, tmp_path):
     replay(pieces, ["text_lines"], landing, run)
     assert_same(spark.read.parquet(f"{outs['lines']}/lines"), text.text_line_table(spark, sf0001).toPandas())
     assert_same(text_stream.current_counts(spark, outs["counts"]), text.whitespace_word_count(spark, sf0001).toPandas())
-    assert_same(spark.read.schema(text_stream.RUNNING_SCHEMA).parquet(f"{outs['running']}/tokens"),
+    assert_same(text_stream.running_tokens(spark, outs["running"]),
                 text.stream_running_count_view(spark, sf0001).toPandas())
 
 
@@ -143,7 +143,7 @@ def test_sensor_streams_across_restart(spark, pieces, sf0001, tmp_path):
         sensor_stream.run_echo(spark, path, outs["echo"], max_files_per_trigger=1)
 
     replay(pieces, ["sensor_lines"], landing, run)
-    got = spark.read.parquet(f"{outs['rolling']}/reduced").select("seq", "id", "time", "temperature")
+    got = sensor_stream.rolling_reduced(spark, outs["rolling"]).select("seq", "id", "time", "temperature")
     assert_same(got, sensors.rolling_reduce_view(spark, sf0001).toPandas())
     latest = store_latest = spark.read.parquet(f"{outs['latest']}/latest")
     assert latest.select("batch_id").distinct().count() >= 2
