@@ -39,8 +39,11 @@ def keyed_running(
     """Add ``running_count`` (and ``running_sum`` of ``sum_col``, ``first_value`` of
     ``first_col`` when given) per ``key`` in ``(order, *then_by)`` order."""
     block = F.floor(F.col(order) / F.lit(block_size))
-    base = df.withColumn("_blk", block)
-    w = Window.partitionBy(key, "_blk").orderBy(order, *then_by)
+    # The key wrapped in a struct is never null, and structs with null fields compare equal, so
+    # rows with a null key form one group in the windows and the join alike, while the join
+    # keeps the windows' partitioning (no extra shuffle).
+    base = df.withColumn("_kk", F.struct(F.col(key).alias("k"))).withColumn("_blk", block)
+    w = Window.partitionBy("_kk", "_blk").orderBy(order, *then_by)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = [F.count(F.lit(1)).over(running).alias("_c_in")]
     aggs = [F.count(F.lit(1)).alias("_c_blk")]
@@ -52,22 +55,22 @@ def keyed_running(
         aggs.append(F.min_by(first_col, F.struct(order, *then_by)).alias("_f_blk"))
     inside = base.select("*", *cols)
 
-    per_block = base.groupBy(key, "_blk").agg(*aggs)
-    before = (Window.partitionBy(key).orderBy("_blk")
+    per_block = base.groupBy("_kk", "_blk").agg(*aggs)
+    before = (Window.partitionBy("_kk").orderBy("_blk")
               .rowsBetween(Window.unboundedPreceding, -1))
     offs = [F.coalesce(F.sum("_c_blk").over(before), F.lit(0)).alias("_c_off")]
     if sum_col:
         offs.append(F.sum("_s_blk").over(before).alias("_s_off"))
     if first_col:
         offs.append(F.first("_f_blk").over(before).alias("_f_off"))
-    offsets = per_block.select(key, "_blk", *offs)
+    offsets = per_block.select("_kk", "_blk", *offs)
 
-    out = inside.join(offsets, [key, "_blk"], "left")
+    out = inside.join(offsets, ["_kk", "_blk"], "left")
     result: list[Column] = [F.col(c) for c in df.columns]
     result.append((F.col("_c_in") + F.col("_c_off")).alias(count_name))
     if sum_col:
         result.append(F.when(F.col("_s_off").isNull(), F.col("_s_in"))
                       .otherwise(F.col("_s_off") + F.col("_s_in")).alias(sum_name))
     if first_col:
-        result.append(F.coalesce("_f_off", "_f_in").alias(first_name))
+        result.append(F.when(F.col("_c_off") > 0, F.col("_f_off")).otherwise(F.col("_f_in")).alias(first_name))
     return out.select(*result)
