@@ -16,7 +16,7 @@ keeps the outputs it already committed, so a restart neither loses nor repeats a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,8 @@ def running_batch(batch: DataFrame, previous: DataFrame, *, key: str, order: str
 
 def run_running_per_key(spark: SparkSession, stream: DataFrame, out_dir: str, *, key: str, order: str,
                         then_by: Sequence[str] = (), first_col: str | None = None,
-                        block_size: int = 1_000_000, finish=None) -> None:
+                        block_size: int = 1_000_000,
+                        finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Run the stream to its end, writing ``<out_dir>/rows`` per batch (``finish`` may reshape
     the rows first) and the per-key state under ``<out_dir>/state``."""
     state = VersionedState(spark, f"{out_dir}/state", state_schema(stream, key, first_col))
