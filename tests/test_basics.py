@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.functions.store_keys import blank_as_missing, prefixed_key
-from eventflow.plans import basics
+from eventflow.plans import basics, skew
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -49,3 +49,9 @@ def test_prefixed_key_keeps_uid_text(spark):
     df = spark.createDataFrame([("u1",), (" u1",), ("",), (None,)], "uid string")
     got = [r["k"] for r in df.select(prefixed_key(F.col("uid")).alias("k")).collect()]
     assert got == ["BUY_u1", "BUY_ u1", "BUY_", None]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_busiest_user_share_matches_reference_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_same(skew.busiest_user_share(spark, tables_dir), duck(tables_dir).execute(skew.BUSIEST_USER_SHARE_SQL).df())
