@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.store_keys import prefixed_key
-from eventflow.functions.times import parse_event_time
+from eventflow.functions.times import parse_event_time, utc_hour
 from eventflow.operators.asof import asof_join
 from eventflow.operators.store import latest_per_key
 from eventflow.plans.events import (
@@ -94,6 +94,16 @@ def stream_latest_ttl_changes(spark: SparkSession, tables_dir: str, *,
     return store_changes(writes, horizon, ttl_seconds=ttl_seconds)
 
 
+
+def store_expiry_counts(spark: SparkSession, tables_dir: str, *, ttl_seconds: int = STORE_TTL_SECONDS) -> DataFrame:
+    """Per UTC hour of the change: writes to the store and entries that expired with no newer
+    write, from the store's change log.  Many expiries against few writes mean users come back
+    after their purchase has left the store, which argues for a longer expiry."""
+    changes = stream_latest_ttl_changes(spark, tables_dir, ttl_seconds=ttl_seconds)
+    return changes.groupBy(utc_hour(F.col("changed_at")).alias("hour")).agg(
+        F.count(F.when(F.col("change") == "upsert", 1)).alias("upserts"),
+        F.count(F.when(F.col("change") == "expire", 1)).alias("expiries"))
+
 # DuckDB reference SQL over the landed purchase table (view purchase_feed).
 _WRITES_CTE = f"""WITH d AS ({duckdb_decoded_sql('purchase_feed')}),
     writes AS (SELECT * FROM d WHERE uid IS NOT NULL)
@@ -124,3 +134,9 @@ UNION ALL
 SELECT uid, 'expire', written_at + INTERVAL 5400 SECOND, NULL FROM ordered, horizon
 WHERE (next_w IS NULL OR next_w >= written_at + INTERVAL 5400 SECOND) AND written_at + INTERVAL 5400 SECOND <= h
 """
+
+STORE_EXPIRY_COUNTS_SQL = f"""
+SELECT date_trunc('hour', changed_at) AS hour, count(*) FILTER (WHERE change = 'upsert') AS upserts,
+       count(*) FILTER (WHERE change = 'expire') AS expiries
+FROM ({STORE_CHANGES_SQL}) GROUP BY 1
+"""

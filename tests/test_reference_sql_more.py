@@ -22,6 +22,7 @@ CASES = {
     "latest_per_key_ttl": (purchase_store.latest_per_key_ttl, purchase_store.LATEST_PER_KEY_TTL_SQL),
     "purchase_store_job": (purchase_store.purchase_store, purchase_store.PURCHASE_STORE_SQL),
     "stream_latest_ttl": (purchase_store.stream_latest_ttl_changes, purchase_store.STORE_CHANGES_SQL),
+    "store_expiry_counts": (purchase_store.store_expiry_counts, purchase_store.STORE_EXPIRY_COUNTS_SQL),
     "word_count": (text.word_count, text.WORD_COUNT_SQL),
     "tokenize_space": (text.tokenize_space, text.TOKENIZE_SPACE_SQL),
     "tokenize_whitespace": (text.tokenize_whitespace, text.TOKENIZE_WHITESPACE_SQL),
