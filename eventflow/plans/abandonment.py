@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.times import utc_date
+from eventflow.functions.times import minutes_between, utc_date
 from eventflow.operators.asof import asof_join
 from eventflow.plans.events import (
     BAND_AFTER_SECONDS,
     BAND_BEFORE_SECONDS,
     CLICKS,
     PURCHASES,
+    TIMEOUT_MINUTES,
     decoded,
     duckdb_inputs_sql,
+    duckdb_minutes_sql,
     seconds,
 )
 from eventflow.sources.landed import CLICK_TOPIC, MESSAGE_KEY
@@ -82,6 +84,23 @@ def abandonment_by_day(spark: SparkSession, tables_dir: str, **band) -> DataFram
     return daily.withColumn("abandoned_share", F.col("abandoned") / F.col("clicks"))
 
 
+def abandonment_by_partition(spark: SparkSession, tables_dir: str, **band) -> DataFrame:
+    """Per partition of the click topic: clicks, abandoned clicks, the abandoned share, and clicks
+    that arrived over 60 whole minutes after their event time.  A partition whose producer runs
+    late shows both a high late count and a high abandoned share."""
+    cols = ["topic", "log_partition", "log_offset", "uid", "click_time", "written_at"]
+    clicks, purchases = clicks_and_purchases(spark, tables_dir, cols)
+    flagged = flag_abandoned(clicks, purchases, **band)
+    late = minutes_between(F.col("click_time"), F.col("written_at")) > TIMEOUT_MINUTES
+    per_partition = flagged.groupBy("log_partition").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count(F.when(F.col("abandoned"), 1)).alias("abandoned"),
+        F.count(F.when(late, 1)).alias("late_clicks"),
+    )
+    return per_partition.select("log_partition", "clicks", "abandoned",
+                                (F.col("abandoned") / F.col("clicks")).alias("abandoned_share"), "late_clicks")
+
+
 def approx_distinct_abandoning_users(spark: SparkSession, tables_dir: str, *, rsd: float = 0.005,
                                      **band) -> DataFrame:
     """Per UTC click date with an abandoned click: a HyperLogLog++ estimate of the distinct
@@ -172,3 +191,10 @@ SELECT uid, CAST(sum(c) AS BIGINT) AS clicks, CAST(sum(p) AS BIGINT) AS purchase
 FROM (SELECT uid, 1 AS c, 0 AS p, CAST(abandoned AS INT) AS a, click_time AS t FROM flagged
       UNION ALL SELECT uid, 0, 1, 0, NULL FROM purchases) GROUP BY uid
 """
+
+ABANDONMENT_BY_PARTITION_SQL = _ABANDONED_CTE + f"""
+SELECT log_partition, count(*) AS clicks, count(*) FILTER (WHERE abandoned) AS abandoned,
+       count(*) FILTER (WHERE abandoned) / count(*) AS abandoned_share,
+       count(*) FILTER (WHERE {duckdb_minutes_sql('click_time', 'written_at')} > 60) AS late_clicks
+FROM flagged GROUP BY log_partition
+"""
