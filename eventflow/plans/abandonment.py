@@ -101,6 +101,20 @@ def abandonment_by_partition(spark: SparkSession, tables_dir: str, **band) -> Da
                                 (F.col("abandoned") / F.col("clicks")).alias("abandoned_share"), "late_clicks")
 
 
+def abandonment_by_hour_of_day(spark: SparkSession, tables_dir: str, **band) -> DataFrame:
+    """Per UTC hour of the day (0-23) over all days: clicks, abandoned clicks and the abandoned
+    share, to see when in the day users leave without buying."""
+    cols = ["topic", "log_partition", "log_offset", "uid", "click_time"]
+    clicks, purchases = clicks_and_purchases(spark, tables_dir, cols)
+    flagged = flag_abandoned(clicks, purchases, **band)
+    hour = F.floor(F.pmod(F.unix_seconds(F.col("click_time")), F.lit(86400)) / 3600).cast("int")
+    hourly = flagged.groupBy(hour.alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count(F.when(F.col("abandoned"), 1)).alias("abandoned"),
+    )
+    return hourly.withColumn("abandoned_share", F.col("abandoned") / F.col("clicks"))
+
+
 def approx_distinct_abandoning_users(spark: SparkSession, tables_dir: str, *, rsd: float = 0.005,
                                      **band) -> DataFrame:
     """Per UTC click date with an abandoned click: a HyperLogLog++ estimate of the distinct
@@ -198,3 +212,9 @@ SELECT log_partition, count(*) AS clicks, count(*) FILTER (WHERE abandoned) AS a
        count(*) FILTER (WHERE {duckdb_minutes_sql('click_time', 'written_at')} > 60) AS late_clicks
 FROM flagged GROUP BY log_partition
 """
+
+ABANDONMENT_BY_HOUR_OF_DAY_SQL = _ABANDONED_CTE + """
+SELECT CAST(hour(click_time AT TIME ZONE 'UTC') AS INT) AS hour_of_day, count(*) AS clicks,
+       count(*) FILTER (WHERE abandoned) AS abandoned, count(*) FILTER (WHERE abandoned) / count(*) AS abandoned_share
+FROM flagged GROUP BY 1
+"""

@@ -13,6 +13,7 @@ CASES = {
                                      abandonment.ABANDONED_CLICKS_PER_PRODUCT_SQL),
     "abandonment_by_day": (abandonment.abandonment_by_day, abandonment.ABANDONMENT_BY_DAY_SQL),
     "abandonment_by_partition": (abandonment.abandonment_by_partition, abandonment.ABANDONMENT_BY_PARTITION_SQL),
+    "abandonment_by_hour_of_day": (abandonment.abandonment_by_hour_of_day, abandonment.ABANDONMENT_BY_HOUR_OF_DAY_SQL),
     "user_funnel_summary": (abandonment.user_funnel_summary, abandonment.USER_FUNNEL_SUMMARY_SQL),
     "classify_clicks": (verdicts.classify_clicks, verdicts.CLASSIFY_CLICKS_SQL),
     "outcome_counts_by_hour": (verdicts.outcome_counts_by_hour, verdicts.OUTCOME_COUNTS_BY_HOUR_SQL),
