@@ -82,11 +82,12 @@ def runs_needed(threshold: float, depth: int, recall: float) -> int:
 def split(paths: np.ndarray, sketches: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """For each row the paths that it takes below ``paths``, and the rows' numbers."""
     picks, out, rows = 1 / threshold, [], []
+    first = (mix(paths) % np.uint64(SKETCH)).astype(np.int64)
+    stride = (mix(paths + np.uint64(1)) % np.uint64(SKETCH // 2)).astype(np.int64) * 2 + 1
+    chance = mix(paths + np.uint64(2)) / 2.0**64
     for k in range(math.ceil(picks)):
-        draw = mix(paths + np.uint64(2 * k + 1))
-        chance = mix(paths + np.uint64(2 * k + 2)) / 2.0**64
         taken = np.flatnonzero(chance < picks - k)
-        column = (draw[taken] % np.uint64(SKETCH)).astype(np.int64)
+        column = ((first + k * stride) % SKETCH)[taken]
         token = sketches[taken, column].astype(np.uint64) | (column.astype(np.uint64) << np.uint64(32))
         out.append(mix(mix(token) ^ paths[taken]))
         rows.append(taken)
@@ -110,15 +111,14 @@ def choose_paths(sets: DataFrame, threshold: float = THRESHOLD, recall: float =
 
     done, open_ = [], sets.select("id", "sketch")
     for level in range(1, depth + 1):
-        parts = open_.mapInArrow(descend, "path long, id long").distinct()
+        parts = open_.mapInArrow(descend, "path long, id long")
         if level == depth:
             done.append(parts)
             break
-        parts = settle(parts)
         sizes = parts.groupBy("path").agg(F.count("*").alias("n")).filter("n > 1")
-        sized = parts.join(sizes, "path")
+        sized = settle(parts.join(sizes, "path"))
         done.append(sized.filter(F.col("n") <= small).select("path", "id"))
-        large = settle(sized.filter(F.col("n") > small).select("path", "id"))
+        large = sized.filter(F.col("n") > small).select("path", "id")
         if large.isEmpty():
             break
         open_ = large.join(sets.select("id", "sketch"), "id")
