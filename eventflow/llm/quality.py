@@ -40,7 +40,7 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     term = (words % np.uint64(WORD_TERMS - 1)).astype(np.int64) + 1
     again = np.flatnonzero((words[1:] == words[:-1]) & (owner[1:] == owner[:-1])) + 1
     term[again] = 0
-    counts = np.bincount(owner * WORD_TERMS + term, minlength=n * WORD_TERMS).reshape(n, -1)
+    counts = np.bincount(owner * WORD_TERMS + term, minlength=n * WORD_TERMS).reshape(n, WORD_TERMS)
     data, offsets = text_bytes(texts)
     kinds = _KIND[data]
     owner = np.repeat(np.arange(n), np.diff(offsets))
@@ -49,7 +49,7 @@ def term_counts(texts: pa.Array) -> np.ndarray:
         # The most common pattern, all small letters, tells nothing and would outweigh the rest.
         told = (owner[2:] == owner[:-2]) & (triple != 0x010101)
         term = (mix(triple[told]) % np.uint64(SHAPE_TERMS)).astype(np.int64)
-        shapes = np.bincount(owner[2:][told] * SHAPE_TERMS + term, minlength=n * SHAPE_TERMS).reshape(n, -1)
+        shapes = np.bincount(owner[2:][told] * SHAPE_TERMS + term, minlength=n * SHAPE_TERMS).reshape(n, SHAPE_TERMS)
     else:
         shapes = np.zeros((n, SHAPE_TERMS), np.int64)
     return np.hstack([counts, shapes]).astype(np.float32)
