@@ -2,9 +2,9 @@
 
 A body decodes when it is exactly one JSON object; unquoted field names are accepted, single
 quotes are not.  Fields are read as variants so a field counts as text only when it is a JSON
-string (a number or object in ``uid`` is not a uid).  To reject trailing text after the object
-(``{..}{..}`` or ``{..} junk``), the body is parsed inside a wrapper object that ends with a
-marker field: if anything follows the body's object, the wrapper breaks and the marker is lost.
+string (a number or object in ``uid`` is not a uid).  To reject text after the object
+(``{..}{..}``, ``{..},"x":1`` or ``{..} junk``), the body is parsed as the first element of an array
+whose last element is a marker object: anything more breaks the array or makes it longer.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from eventflow.functions.once import with_columns_once
 
-# Marker field closing the wrapper object; its escaped name cannot appear in an unquoted name.
+# Field of the marker object; its escaped name cannot appear as an unquoted name.
 _END_FIELD = "\u0000eventflow_end"
 _END_FIELD_JSON = "\\u0000eventflow_end"
 
@@ -28,9 +28,9 @@ JSON_OPTIONS = {
 EVENT_FIELDS = ("uid", "procode", "time")
 
 
-def _wrapper_schema(fields) -> T.StructType:
-    body = T.StructType([T.StructField(name, T.VariantType()) for name in fields])
-    return T.StructType([T.StructField("m", body), T.StructField(_END_FIELD, T.IntegerType())])
+def _element_schema(fields) -> T.ArrayType:
+    return T.ArrayType(T.StructType([*[T.StructField(name, T.VariantType()) for name in fields],
+                                     T.StructField(_END_FIELD, T.IntegerType())]))
 
 
 def _string_field(variant: Column) -> Column:
@@ -40,9 +40,9 @@ def _string_field(variant: Column) -> Column:
 
 
 def parse_body(value: Column, fields=EVENT_FIELDS) -> Column:
-    """Parse a body inside the marker wrapper; feed the result to :func:`body_fields`."""
-    wrapped = F.concat(F.lit('{"m":'), value, F.lit(',"' + _END_FIELD_JSON + '":1}'))
-    return F.from_json(wrapped, _wrapper_schema(fields), JSON_OPTIONS)
+    """Parse a body before the marker object; feed the result to :func:`body_fields`."""
+    listed = F.concat(F.lit("["), value, F.lit(',{"' + _END_FIELD_JSON + '":1}]'))
+    return F.from_json(listed, _element_schema(fields), JSON_OPTIONS)
 
 
 def body_fields(parsed: Column, fields=EVENT_FIELDS) -> dict[str, Column]:
@@ -52,8 +52,9 @@ def body_fields(parsed: Column, fields=EVENT_FIELDS) -> dict[str, Column]:
     string contents (escapes resolved) when it is a JSON string, else null; fields are null
     when the body is not an object.
     """
-    body = parsed.getField("m")
-    is_object = F.coalesce(parsed.getField(_END_FIELD).isNotNull() & body.isNotNull(), F.lit(False))
+    body = F.get(parsed, 0)
+    is_object = F.coalesce((F.size(parsed) == 2) & body.isNotNull() & body.getField(_END_FIELD).isNull()
+                           & F.get(parsed, 1).getField(_END_FIELD).isNotNull(), F.lit(False))
     cols = {"is_object": is_object}
     for name in fields:
         cols[name] = F.when(is_object, _string_field(body.getField(name)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NAN = r"^[+-]?NaN\z"

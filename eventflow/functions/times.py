@@ -30,7 +30,7 @@ def parse_event_time(text: Column) -> Column:
 
 def minutes_between(start: Column, end: Column) -> Column:
     """Signed whole minutes from ``start`` to ``end``, truncated toward zero (microseconds count)."""
-    return F.timestamp_diff("MINUTE", start, end)
+    return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(MICROS_PER_MINUTE))
 
 
 def utc_instant(value) -> Column:

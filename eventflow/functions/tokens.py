@@ -17,7 +17,7 @@ ASCII_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 def space_tokens(line: Column) -> Column:
     """``array<string>`` of single-space tokens with trailing empty tokens removed."""
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.regexp_replace(line, " +\\z", "")
     return (F.when(line == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))

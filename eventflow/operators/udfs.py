@@ -1,8 +1,8 @@
 """Caller-supplied Python functions applied to DataFrames, on Arrow batches.
 
 These are the fallback for logic that built-in column expressions cannot state.  Rows travel to
-Python workers in Arrow batches (``mapInPandas``), never one call per row across the JVM
-boundary.
+Python workers in Arrow batches (``mapInArrow``), never one call per row across the JVM
+boundary.  Values reach the function as plain Python values: nulls as ``None``, integers exact.
 
 - :func:`map_rows` applies a row function (dict -> dict, or ``None`` to drop the row) or a
   predicate to every row;
@@ -14,7 +14,7 @@ boundary.
   key over many tasks.
 
 Everything that runs on executors is a closure built here, so it is shipped by value and the
-workers need nothing but pandas; a caller's own function must be importable there or be a
+workers need nothing but PyArrow; a caller's own function must be importable there or be a
 closure too.
 """
 
@@ -22,62 +22,44 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-
-
-def _row_reader() -> Callable[[pd.DataFrame], list[dict]]:
-    """A function turning a pandas batch into row dicts.  It is built per call, so it travels to
-    the workers by value with the closure that uses it."""
-    def rows_of(pdf: pd.DataFrame) -> list[dict]:
-        # Float columns keep NaN as a value; missing values elsewhere become None.
-        rows = pdf.astype(object)
-        for c in pdf.columns:
-            if not pd.api.types.is_float_dtype(pdf[c]):
-                rows[c] = rows[c].where(pdf[c].notna(), None)
-        return rows.to_dict("records")
-    return rows_of
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def map_rows(df: DataFrame, fn: Callable[[dict], dict | None], schema: T.StructType | str) -> DataFrame:
     """Apply ``fn`` to every row; a ``None`` result drops the row."""
     schema = _schema(df, schema)
-    names = schema.fieldNames()
-    _rows = _row_reader()
+    arrow = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [r for r in (fn(row) for row in _rows(pdf)) if r is not None]
-            yield pd.DataFrame(out, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [r for r in map(fn, batch.to_pylist()) if r is not None]
+            yield pa.RecordBatch.from_pylist(out, schema=arrow)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def filter_rows(df: DataFrame, predicate: Callable[[dict], bool]) -> DataFrame:
     """Keep the rows for which ``predicate`` is true."""
-    _rows = _row_reader()
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            keep = [bool(predicate(row)) for row in _rows(pdf)]
-            yield pdf[keep]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([bool(predicate(row)) for row in batch.to_pylist()], pa.bool_()))
 
-    return df.mapInPandas(run, df.schema)
+    return df.mapInArrow(run, df.schema)
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: T.StructType | str) -> DataFrame:
     """Apply a one-to-many ``fn`` to every row and concatenate the results."""
     schema = _schema(df, schema)
-    names = schema.fieldNames()
-    _rows = _row_reader()
+    arrow = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [r for row in _rows(pdf) for r in fn(row)]
-            yield pd.DataFrame(out, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([r for row in batch.to_pylist() for r in fn(row)], schema=arrow)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def fold_per_key(df: DataFrame, key: str, order: Sequence[str], fn: Callable[[dict, dict], dict]) -> DataFrame:
@@ -87,23 +69,22 @@ def fold_per_key(df: DataFrame, key: str, order: Sequence[str], fn: Callable[[di
     ``fn(accumulator, row)``, which becomes the new accumulator.  The output has the input
     schema.
     """
-    names = df.columns
-    _rows = _row_reader()
+    arrow = to_arrow_schema(df.schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows arrive sorted by key, so only the current key's accumulator is kept.
         current, acc = object(), None
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for row in _rows(pdf):
+            for row in batch.to_pylist():
                 k = row[key]
                 acc = fn(acc, row) if k == current else row
                 current = k
                 out.append(acc)
-            yield pd.DataFrame(out, columns=names)
+            yield pa.RecordBatch.from_pylist(out, schema=arrow)
 
     ordered = df.repartition(key).sortWithinPartitions(key, *order)
-    return ordered.mapInPandas(run, df.schema)
+    return ordered.mapInArrow(run, df.schema)
 
 
 def _schema(df: DataFrame, schema: T.StructType | str) -> T.StructType:

@@ -27,9 +27,12 @@ def user_map(spark: SparkSession, tables_dir: str) -> DataFrame:
         if len(fields) < 3:
             return None
         try:
-            return {"seq": row["seq"], "id": fields[0], "time": int(fields[1]), "temperature": float(fields[2])}
+            time, temperature = int(fields[1]), float(fields[2])
         except ValueError:
             return None
+        if not -2**63 <= time < 2**63:
+            return None
+        return {"seq": row["seq"], "id": fields[0], "time": time, "temperature": temperature}
 
     lines = read_sensor_lines(spark, table_path(tables_dir, "sensor_lines"))
     parsed = map_rows(lines, parse_line, PARSED_LINE)

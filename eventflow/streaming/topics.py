@@ -24,12 +24,10 @@ SUBSCRIBED_SCHEMA = T.StructType([
 ])
 
 
-def subscribe(messages: DataFrame, topics: list[str], start, dedupe_hours: int = 49) -> DataFrame:
-    """Messages of ``topics`` written at or after ``start``, each delivered once."""
+def subscribe(messages: DataFrame, topics: list[str], start) -> DataFrame:
+    """Messages of ``topics`` written at or after ``start``, however late they are read."""
     chosen = messages.where(F.col("topic").isin(topics) & (F.col("written_at") >= instant(start)))
-    return (chosen.withWatermark("written_at", f"{dedupe_hours} hours")
-                  .dropDuplicatesWithinWatermark(MESSAGE_KEY)
-                  .select(*SUBSCRIBED_SCHEMA.fieldNames()))
+    return chosen.select(*SUBSCRIBED_SCHEMA.fieldNames())
 
 
 def run_subscription(spark: SparkSession, path: str, out_dir: str, topics: list[str], start=DEFAULT_START,
@@ -39,7 +37,13 @@ def run_subscription(spark: SparkSession, path: str, out_dir: str, topics: list[
 
 
 def read_subscription(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(SUBSCRIBED_SCHEMA).parquet(f"{out_dir}/messages")
+    """Every message received so far once, in offset order within each topic partition.
+
+    A repeated delivery is dropped here, where all messages can be compared, and not in the
+    stream, which would have to forget old messages and then refuse late ones.
+    """
+    received = spark.read.schema(SUBSCRIBED_SCHEMA).parquet(f"{out_dir}/messages")
+    return received.dropDuplicates(MESSAGE_KEY).orderBy(*MESSAGE_KEY)
 
 
 def topic_source(spark: SparkSession, tables_dir: str, *, topic: str = CLICK_TOPIC, start=DEFAULT_START) -> DataFrame:
