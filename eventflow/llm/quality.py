@@ -32,8 +32,8 @@ _KIND = np.array([0 if b in (9, 10, 13, 32) else 1 if chr(b).islower() or b >= 0
                   else 3 if chr(b).isdigit() else b for b in range(256)], np.uint64)
 
 
-def term_counts(texts: pa.Array) -> np.ndarray:
-    """One row of term counts for each text."""
+def term_shares(texts: pa.Array) -> np.ndarray:
+    """For each text one row with the square root of every term's share of all its terms."""
     n = len(texts)
     words, first = word_hashes(texts)
     owner = np.repeat(np.arange(n), np.diff(first))
@@ -52,7 +52,8 @@ def term_counts(texts: pa.Array) -> np.ndarray:
         shapes = np.bincount(owner[2:][told] * SHAPE_TERMS + term, minlength=n * SHAPE_TERMS).reshape(n, SHAPE_TERMS)
     else:
         shapes = np.zeros((n, SHAPE_TERMS), np.int64)
-    return np.hstack([counts, shapes]).astype(np.float32)
+    rows = np.hstack([counts, shapes]).astype(np.float32)
+    return np.sqrt(rows / np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
 
 @dataclass
@@ -64,15 +65,14 @@ class QualityModel:
     vectors: np.ndarray
     votes: np.ndarray
 
-    def place(self, counts: np.ndarray) -> np.ndarray:
-        """Unit vectors for rows of term counts; zero for texts without terms."""
-        length = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        vectors = np.sqrt(counts / length) * self.term_weight @ self.axes
+    def place(self, shares: np.ndarray) -> np.ndarray:
+        """Unit vectors for rows of term shares; zero for texts without terms."""
+        vectors = shares * self.term_weight @ self.axes
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
-    def score(self, counts: np.ndarray) -> np.ndarray:
+    def score(self, shares: np.ndarray) -> np.ndarray:
         """Similarity-weighted share of the neighbours' votes for good quality."""
-        cosines = self.place(counts) @ self.vectors.T
+        cosines = self.place(shares) @ self.vectors.T
         k = min(NEIGHBOURS, cosines.shape[1])
         near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         weight = np.maximum(np.take_along_axis(cosines, near, axis=1), 0.0).astype(np.float64) ** SHARPNESS + 1e-9
@@ -93,23 +93,28 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
               .select(F.coalesce("text", F.lit("")).alias("text"), "quality"))
 
-    def count(batches):
+    def describe(batches):
         for batch in batches:
             for part in chunks(batch, 0):
-                counts = term_counts(part.column(0)).astype("<f4")
-                yield pa.record_batch([pa.array([row.tobytes() for row in counts], pa.binary()), part.column(1)],
-                                      names=["counts", "quality"])
+                shares = term_shares(part.column(0)).astype("<f2")
+                yield pa.record_batch([pa.array([row.tobytes() for row in shares], pa.binary()), part.column(1)],
+                                      names=["shares", "quality"])
 
-    rows = sample.mapInArrow(count, "counts binary, quality int").toArrow()
+    rows = sample.mapInArrow(describe, "shares binary, quality int").toArrow()
     if not len(rows):
         raise ValueError("no labelled document to learn from")
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "<f4").reshape(len(rows), TERMS)
-    quality = rows["quality"].to_numpy().astype(np.float64)
-    weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
-    terms = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * weight
-    _, axes = np.linalg.eigh(terms.T @ terms)
-    model = QualityModel(weight, np.ascontiguousarray(axes[:, :-DIMENSIONS - 1:-1]), np.zeros(0), quality)
-    model.vectors = model.place(counts)
+
+    def blocks():
+        """The sample's rows, a few at a time, as the driver's memory holds them in half precision."""
+        for batch in rows.to_batches(max_chunksize=500):
+            yield np.frombuffer(b"".join(batch.column(0).to_pylist()), "<f2").reshape(-1, TERMS).astype(np.float32)
+
+    spread = sum((block > 0).sum(axis=0) for block in blocks())
+    weight = np.log((1 + len(rows)) / (1 + spread)).astype(np.float32) + np.float32(0.1)
+    _, axes = np.linalg.eigh(sum((block * weight).T @ (block * weight) for block in blocks()))
+    model = QualityModel(weight, np.ascontiguousarray(axes[:, :-DIMENSIONS - 1:-1]), np.zeros(0),
+                         rows["quality"].to_numpy().astype(np.float64))
+    model.vectors = np.concatenate([model.place(block) for block in blocks()])
     return model
 
 
@@ -127,7 +132,7 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(batches):
         for batch in batches:
             for part in chunks(batch, at):
-                scores = sent.value.score(term_counts(part.column(at)))
+                scores = sent.value.score(term_shares(part.column(at)))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], names=[*columns, "score"])
 
     return docs.select(*columns).mapInArrow(score, schema)

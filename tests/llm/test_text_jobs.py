@@ -135,5 +135,5 @@ def test_quality_takes_odd_texts(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     got = quality.score_documents(spark.createDataFrame(rows(TEXTS), DOCS), quality.fit(docs, labels)).collect()
     assert len(got) == len(TEXTS) and all(0 <= r.score <= 1 and r.license == "taken" for r in got)
-    assert len(quality.term_counts(pa.array([], pa.string()))) == 0
-    assert np.isfinite(quality.term_counts(pa.array([None, ""]))).all()
+    assert len(quality.term_shares(pa.array([], pa.string()))) == 0
+    assert np.isfinite(quality.term_shares(pa.array([None, ""]))).all()
