@@ -7,7 +7,8 @@ one of each class is compared.
 Candidates come from chosen paths.  A set of documents is split by a randomly chosen common token:
 one of 64 minimal hashes of their shingles.  Each split picks so many hashes that a pair at the
 threshold is expected to stay together in one of the parts.  Parts of up to ``SMALL`` documents are
-compared outright and larger ones are split again.  All of this is repeated in independent runs,
+compared outright and larger ones are split again, unless splitting has stopped to part them, as
+in a large group of near copies.  All of this is repeated in independent runs,
 as many as it takes to reach the target recall.  Every candidate pair is checked on its whole sets.
 """
 
@@ -31,6 +32,8 @@ RECALL = 0.999
 SKETCH = 64
 SMALL = 128
 DEPTH = 4
+# A part that keeps this much of what it was split from holds near copies; splits do not part them.
+STUCK = 0.7
 
 _SALT = mix(np.arange(1, SKETCH + 1, dtype=np.uint64))
 _STRETCH = mix(np.arange(101, SKETCH + 101, dtype=np.uint64)) | np.uint64(1)
@@ -102,23 +105,25 @@ def choose_paths(sets: DataFrame, threshold: float = THRESHOLD, recall: float =
     def descend(batches):
         for batch in batches:
             sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), "<u4").reshape(-1, SKETCH)
-            ids = batch.column("id").to_numpy()
+            ids, parents = batch.column("id").to_numpy(), batch.column("parent").to_numpy()
             starts = [batch.column("path").to_numpy().view(np.uint64)] if "path" in batch.schema.names else [
                 np.full(len(ids), run) for run in runs]
             for start in starts:
                 paths, rows = split(start, sketches, threshold)
-                yield pa.record_batch([pa.array(paths.view(np.int64)), pa.array(ids[rows])], names=["path", "id"])
+                yield pa.record_batch([pa.array(paths.view(np.int64)), pa.array(ids[rows]), pa.array(parents[rows])],
+                                      names=["path", "id", "parent"])
 
-    done, open_ = [], sets.select("id", "sketch")
+    done, open_ = [], sets.select("id", "sketch", F.lit(1 << 62).alias("parent"))
     for level in range(1, depth + 1):
-        parts = open_.mapInArrow(descend, "path long, id long")
+        parts = open_.mapInArrow(descend, "path long, id long, parent long")
         if level == depth:
-            done.append(parts)
+            done.append(parts.select("path", "id"))
             break
         sizes = parts.groupBy("path").agg(F.count("*").alias("n")).filter("n > 1")
         sized = settle(parts.join(sizes, "path"))
-        done.append(sized.filter(F.col("n") <= small).select("path", "id"))
-        large = sized.filter(F.col("n") > small).select("path", "id")
+        last = (F.col("n") <= small) | (F.col("n") >= STUCK * F.col("parent"))
+        done.append(sized.filter(last).select("path", "id"))
+        large = sized.filter(~last).select("path", "id", F.col("n").alias("parent"))
         if large.isEmpty():
             break
         open_ = large.join(sets.select("id", "sketch"), "id")
