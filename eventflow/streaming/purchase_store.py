@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,11 +38,16 @@ CHANGE_SCHEMA = T.StructType([
 ])
 
 
-def kv_upserts(writes: DataFrame, ttl_seconds: int = STORE_TTL_SECONDS) -> DataFrame:
-    """``key, value, ttl_seconds`` rows: the last write per key of a batch."""
-    last = latest_per_key(writes, "uid", ["written_at", "log_partition", "log_offset"], ["value"])
-    return last.select(prefixed_key(F.col("uid")).alias("key"), "value",
-                       F.lit(ttl_seconds).alias("ttl_seconds"))
+def kv_upserts(writes: DataFrame, ttl_seconds: int = STORE_TTL_SECONDS, sent_at: Column | None = None) -> DataFrame:
+    """``key, value, ttl_seconds`` rows: the last write per key of a batch.
+
+    An entry expires ``ttl_seconds`` after its purchase was written, however late it is sent, so
+    each row has the seconds left at ``sent_at`` (by default now) and expired writes are left out.
+    """
+    last = latest_per_key(writes, "uid", ["written_at", "log_partition", "log_offset"], ["written_at", "value"])
+    age = F.unix_seconds(F.current_timestamp() if sent_at is None else sent_at) - F.unix_seconds("written_at")
+    left = F.least(F.lit(ttl_seconds) - age, F.lit(ttl_seconds)).cast("int")
+    return last.where(left > 0).select(prefixed_key(F.col("uid")).alias("key"), "value", left.alias("ttl_seconds"))
 
 
 def send_upserts(upserts: DataFrame, client_factory: Callable[[], object]) -> None:
