@@ -22,7 +22,7 @@ from eventflow.plans.events import STORE_TTL_SECONDS, seconds
 from eventflow.plans.purchase_store import store_changes, store_writes
 from eventflow.session import fresh_dir
 from eventflow.sources.landed import MESSAGE_KEY, table_path
-from eventflow.streaming.click_job import message_stream
+from eventflow.streaming.feeds import message_stream
 from eventflow.streaming.runner import run_to_end
 from eventflow.streaming.state import VersionedState, persisted, read_batches, write_batch
 

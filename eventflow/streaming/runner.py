@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 
-def start(writer: DataStreamWriter, checkpoint: str, *, available_now: bool = True,
-          processing_time: str | None = None) -> StreamingQuery:
-    """Start ``writer`` with its checkpoint.  ``available_now`` processes what has landed and
-    stops (a finite replay, or a scheduled run); otherwise it runs with ``processing_time``."""
+def run(writer: DataStreamWriter, checkpoint: str, processing_time: str | None = None) -> None:
+    """Run ``writer`` with its checkpoint until it stops; errors of the query are raised here.
+
+    It processes what has landed and stops (a finite replay, or a scheduled run), or with
+    ``processing_time`` starts a batch at that interval until the query is stopped.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if processing_time:
+        query = writer.trigger(processingTime=processing_time).start()
+    else:
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available, then stop; errors of the query are raised here."""
-    query = start(writer, checkpoint, available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    """Process everything available, then stop."""
+    run(writer, checkpoint)

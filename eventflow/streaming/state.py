@@ -29,24 +29,32 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids under ``root`` (folders ``batch_id=<n>``) whose write completed."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the batches under ``root`` (folders ``batch_id=<n>``), complete or not, newest first."""
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
         return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch_id="):
-            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted((int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")), reverse=True)
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the batches under ``root`` whose write completed."""
+    return sorted(b for b in _batch_ids(spark, root) if _committed(spark, f"{root}/batch_id={b}"))
 
 
 def _committed(spark: SparkSession, folder: str) -> bool:
-    fs, hpath = _fs(spark, folder)
-    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS"))
+    return path_exists(spark, f"{folder}/_SUCCESS")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None,
@@ -84,10 +92,11 @@ class VersionedState:
         self.spark, self.root, self.schema = spark, root, schema
 
     def before(self, batch_id: int) -> DataFrame:
-        earlier = [b for b in committed_batches(self.spark, self.root) if b < batch_id]
-        if not earlier:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch_id={earlier[-1]}")
+        for earlier in _batch_ids(self.spark, self.root):
+            folder = f"{self.root}/batch_id={earlier}"
+            if earlier < batch_id and _committed(self.spark, folder):
+                return self.spark.read.schema(self.schema).parquet(folder)
+        return self.spark.createDataFrame([], self.schema)
 
     def latest(self) -> DataFrame:
         return self.before(1 << 62)

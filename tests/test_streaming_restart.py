@@ -5,11 +5,11 @@ from __future__ import annotations
 import os
 import shutil
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from eventflow.plans import abandonment, purchase_store, sensors, text, verdicts
+from eventflow.sources.landed import stream_messages
 from eventflow.streaming import abandoned, click_job, retry, topics
 from eventflow.streaming import purchase_store as store_stream
 from eventflow.streaming import sensors as sensor_stream
@@ -34,77 +34,98 @@ def split_table(src: str, order_col: str, parts: int, dest_dir: str) -> list[str
 
 @pytest.fixture(scope="module")
 def pieces(sf0001, tmp_path_factory):
-    """Each table split into three arrival-ordered files, outside the landing folders."""
+    """Each table split into arrival-ordered files, outside the landing folders."""
     root = str(tmp_path_factory.mktemp("pieces"))
-    out = {}
-    for name, col in [("click_feed", "written_at"), ("purchase_feed", "written_at"),
-                      ("sensor_lines", "seq"), ("text_lines", "seq")]:
-        # Purchases are cut at the click cut points so that both feeds' n-th files cover the same
-        # arrival interval, as the micro-batches of one broker would.
-        out[name] = split_table(os.path.join(sf0001, f"{name}.parquet"), col, 3, os.path.join(root, name))
-    clicks = pq.read_table(os.path.join(sf0001, "click_feed.parquet")).sort_by("written_at")
-    n = clicks.num_rows
-    cuts = [clicks["written_at"][n // 3].as_py(), clicks["written_at"][2 * n // 3].as_py()]
-    buys = pq.read_table(os.path.join(sf0001, "purchase_feed.parquet"))
-    ranges = [pc.less(buys["written_at"], cuts[0]),
-              pc.and_(pc.greater_equal(buys["written_at"], cuts[0]), pc.less(buys["written_at"], cuts[1])),
-              pc.greater_equal(buys["written_at"], cuts[1])]
-    paths = []
-    for i, mask in enumerate(ranges):
-        path = os.path.join(root, "purchase_feed", f"part-{i:03d}.parquet")
-        pq.write_table(buys.filter(mask).sort_by("written_at"), path)
-        paths.append(path)
-    out["purchase_feed"] = paths
-    return out
+    return {(name, parts): split_table(os.path.join(sf0001, f"{name}.parquet"), col, parts,
+                                       os.path.join(root, f"{name}-{parts}"))
+            for name, col, counts in [("click_feed", "written_at", (2, 3, 6)), ("purchase_feed", "written_at", (2, 3, 6)),
+                                      ("sensor_lines", "seq", (3,)), ("text_lines", "seq", (3,))]
+            for parts in counts}
 
 
 LANDED_AT = 1_700_000_000
 
 
-def land(pieces, names, upto, landing):
-    """Copy the first ``upto`` pieces of each table into its landing folder.
+def land(pieces, files, share, landing):
+    """Copy the first ``share`` of each table's pieces into its landing folder.
 
     File sources take files in modification-time order, so piece ``i`` is stamped ``i`` minutes
     after a fixed instant: the pieces land in arrival order even when copied within one clock tick.
     """
-    for name in names:
+    for name, parts in files.items():
         os.makedirs(os.path.join(landing, name), exist_ok=True)
-        for i, path in enumerate(pieces[name][:upto]):
+        for i, path in enumerate(pieces[name, parts][:round(parts * share)]):
             dest = os.path.join(landing, name, os.path.basename(path))
             if not os.path.exists(dest):
                 shutil.copy(path, dest)
                 os.utime(dest, (LANDED_AT + 60 * i, LANDED_AT + 60 * i))
 
 
-def replay(pieces, names, landing, run):
-    """Land two files per table and run; land the third and run again from the checkpoint."""
-    land(pieces, names, 2, landing)
+def replay(pieces, files, landing, run):
+    """Land half of the files or more and run; land the others and run again from the checkpoint."""
+    if not isinstance(files, dict):
+        files = dict.fromkeys(files, 3)
+    land(pieces, files, 0.6, landing)
     run()
-    land(pieces, names, 3, landing)
+    land(pieces, files, 1, landing)
     run()
 
 
-def test_click_job_across_restart(spark, pieces, sf0001, tmp_path):
+# Files of each feed.  One file of each is read per batch, so the feeds run out of step.
+PACES = [{"click_feed": 2, "purchase_feed": 6}, {"click_feed": 6, "purchase_feed": 2},
+         {"click_feed": 3, "purchase_feed": 3}]
+
+
+@pytest.mark.parametrize("files", PACES)
+def test_click_job_across_restart(spark, pieces, sf0001, tmp_path, files):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    replay(pieces, ["click_feed", "purchase_feed"], landing, lambda: click_job.run_click_job(
+    replay(pieces, files, landing, lambda: click_job.run_click_job(
         spark, f"{landing}/click_feed", f"{landing}/purchase_feed", out, max_files_per_trigger=1))
+    click_job.finish_click_job(spark, out)
     assert_same(click_job.judged_clicks(spark, out), verdicts.clicks_judged_on_arrival(spark, sf0001).toPandas())
     assert_same(click_job.destination_totals(spark, out), verdicts.destination_counts(spark, sf0001).toPandas())
+    with pytest.raises(RuntimeError, match="finished"):
+        click_job.run_click_job(spark, f"{landing}/click_feed", f"{landing}/purchase_feed", out)
 
 
-def test_abandoned_stream_across_restart(spark, pieces, sf0001, tmp_path):
+@pytest.mark.parametrize("files", PACES)
+def test_abandoned_stream_across_restart(spark, pieces, sf0001, tmp_path, files):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    replay(pieces, ["click_feed", "purchase_feed"], landing, lambda: abandoned.run_abandoned_stream(
+    replay(pieces, files, landing, lambda: abandoned.run_abandoned_stream(
         spark, f"{landing}/click_feed", f"{landing}/purchase_feed", out, max_files_per_trigger=1))
-    abandoned.drain(spark, out)
+    abandoned.finish_abandoned_stream(spark, out)
     assert_same(abandoned.read_abandoned(spark, out), abandonment.abandoned_clicks(spark, sf0001).toPandas())
 
 
-def test_retry_loop_across_restart(spark, pieces, sf0001, tmp_path):
+@pytest.mark.parametrize("files", PACES)
+def test_retry_loop_across_restart(spark, pieces, sf0001, tmp_path, files):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    replay(pieces, ["click_feed", "purchase_feed"], landing, lambda: retry.run_retry_loop(
+    replay(pieces, files, landing, lambda: retry.run_retry_loop(
         spark, f"{landing}/click_feed", f"{landing}/purchase_feed", out, max_files_per_trigger=1))
+    retry.finish_retry_loop(spark, out)
     assert_same(retry.retry_outcomes(spark, out), verdicts.retry_pending_clicks(spark, sf0001).toPandas())
+    noon = "2025-03-08 12:00:00"
+    assert_same(retry.retry_outcomes(spark, out, noon),
+                verdicts.retry_pending_clicks(spark, sf0001, until=noon).toPandas())
+
+
+def test_click_job_reads_a_given_stream(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    feeds = [stream_messages(spark, f"{sf0001}/{name}.parquet") for name in ("click_feed", "purchase_feed")]
+    click_job.run_click_job(spark, *feeds, out)
+    click_job.finish_click_job(spark, out)
+    assert_same(click_job.judged_clicks(spark, out), verdicts.clicks_judged_on_arrival(spark, sf0001).toPandas())
+
+
+def test_old_messages_are_taken(spark, pieces, sf0001, tmp_path):
+    """Files read newest first give every purchase once."""
+    landing = str(tmp_path / "landing")
+    land({("purchase_feed", 6): pieces["purchase_feed", 6][::-1]}, {"purchase_feed": 6}, 1, landing)
+    out = str(tmp_path / "out")
+    store_stream.run_store_job(spark, f"{landing}/purchase_feed", out, max_files_per_trigger=1)
+    changes = spark.read.parquet(f"{out}/changes").where("change = 'upsert'").select("uid", "changed_at", "value")
+    want = purchase_store.stream_latest_ttl_changes(spark, sf0001).where("change = 'upsert'")
+    assert_same(changes, want.select("uid", "changed_at", "value").toPandas())
 
 
 def test_store_job_across_restart(spark, pieces, sf0001, tmp_path):
