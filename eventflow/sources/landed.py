@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventflow.sources.paths import stream_glob, table_path
+from eventflow.sources.paths import stream_table, table_path
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("log_offset", T.LongType()),
@@ -36,10 +36,7 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed message table; new files are picked up as they land."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_glob(path))
+    return stream_table(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
 
 __all__ = ["MESSAGE_SCHEMA", "MESSAGE_KEY", "read_messages", "stream_messages", "table_path",

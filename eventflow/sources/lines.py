@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventflow.sources.paths import stream_glob
+from eventflow.sources.paths import stream_table
 
 SENSOR_LINE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -30,17 +30,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_sensor_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SENSOR_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_glob(path))
+    return stream_table(spark, path, SENSOR_LINE_SCHEMA, max_files_per_trigger)
 
 
 def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TEXT_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_glob(path))
+    return stream_table(spark, path, TEXT_LINE_SCHEMA, max_files_per_trigger)
 
 
 def read_raw_text(spark: SparkSession, path: str) -> DataFrame:
