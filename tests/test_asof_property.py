@@ -34,15 +34,16 @@ def brute(left, right, direction, inclusive, gap):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(left=rows, right=rows, direction=st.sampled_from(["backward", "forward"]), inclusive=st.booleans(),
-       bounded=st.booleans())
-def test_matches_brute_force(spark, left, right, direction, inclusive, bounded):
+       bounded=st.booleans(), slice_rows=st.sampled_from([2, 1000]))
+def test_matches_brute_force(spark, left, right, direction, inclusive, bounded, slice_rows):
     gap = 50 if bounded else None
     ldf = spark.createDataFrame([(i, k, BASE + dt.timedelta(seconds=t)) for i, (k, t, _) in enumerate(left)],
                                 "id int, k string, t timestamp")
     rdf = spark.createDataFrame([(k, BASE + dt.timedelta(seconds=t), tie) for k, t, tie in right],
                                 "k string, rt timestamp, tie int")
     got = asof_join(ldf, rdf, key="k", left_time="t", right_time="rt", tie_breakers=["tie"],
-                    direction=direction, inclusive=inclusive, bucket_seconds=30, max_gap_seconds=gap).collect()
+                    direction=direction, inclusive=inclusive, bucket_seconds=30, max_gap_seconds=gap,
+                    slice_rows=slice_rows).collect()
     naive = BASE.replace(tzinfo=None)
     result = {r["id"]: None if r["match"] is None else (int((r["match"]["rt"] - naive).total_seconds()), r["match"]["tie"])
               for r in got}
@@ -64,3 +65,20 @@ def test_left_copies_are_dropped_in_the_same_pass(spark):
     rdf = spark.createDataFrame([("k", BASE)], "k string, rt timestamp")
     got = asof_join(ldf, rdf, key="k", left_time="t", right_time="rt", left_id=["id"]).collect()
     assert sorted(r["id"] for r in got) == [1, 2]
+
+
+def test_a_hot_bucket_is_spread_over_partitions(spark):
+    # Small partitions would otherwise be merged again.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    clicks = (spark.range(2000).selectExpr("id", "if(id < 1800, 'hot', 'k' || id % 50) k",
+                                           "timestamp_seconds(1740787200 + id % 900) t"))
+    purchases = spark.range(0, 900, 7).selectExpr("'hot' k", "timestamp_seconds(1740787200 + id) rt")
+    for gap in (None, 900):
+        got = asof_join(clicks, purchases, key="k", left_time="t", right_time="rt", left_id=["id"],
+                        max_gap_seconds=gap, slice_rows=100)
+        hot = got.where("k = 'hot'").selectExpr("id", "unix_seconds(match.rt) - 1740787200 found",
+                                                "spark_partition_id() part").collect()
+        assert len(hot) == 1800
+        assert all(r["found"] == r["id"] % 900 // 7 * 7 for r in hot)
+        assert len({r["part"] for r in hot}) > 1
