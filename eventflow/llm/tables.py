@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventflow.session import work_root
+from eventflow.session import fresh_dir
 from eventflow.sources.paths import table_path
 
 
@@ -13,12 +13,11 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder.
+    """``df`` computed once and kept as a Parquet table in the shared work folder.
 
-    Later steps read the kept rows, also after executors are lost.  The folder is the session's
-    ``spark.checkpoint.dir``.
+    Later steps read the table, also after executors are lost.  It is a fraction of the size of a
+    checkpoint, and its measured size lets Spark choose better joins.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(work_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
