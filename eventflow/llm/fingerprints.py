@@ -7,8 +7,9 @@ that holds a single digest gives it away, taking it out of its other cells uncov
 peeling gets stuck the sketch was too small for the difference, and a larger one is tried.  Long
 documents have sketches of several parts, each for its share of the digests.
 
-A paragraph here is a line; lines of more than ``PARAGRAPH`` characters are cut after the next
-full stop, so that texts without line breaks can be compared too.
+A paragraph here is a line, or a piece of one: lines of more than ``PARAGRAPH`` characters are cut
+at the next white space, so that short texts and texts without line breaks can be compared too.
+Where no white space follows within ``RUN`` characters, they are cut there.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PARAGRAPH = 250
+PARAGRAPH = 60
+RUN = 20
 ROWS, CELL_BITS = 3, 3
 CELLS = 1 << CELL_BITS         # 24 cells in three rows hold differences of about 16 digests
 CHECK = 0xFFFFFF               # low bits of a digest that are computed from its other bits
@@ -40,7 +42,7 @@ def _checked(high: Column) -> Column:
 
 def paragraph_digests(text: Column) -> Column:
     """The distinct digests of a text's paragraphs; blank lines have none."""
-    pieces = F.regexp_extract_all(text, F.lit(rf"([^\n]{{1,{PARAGRAPH}}}[^\n.]*\.?)"), F.lit(1))
+    pieces = F.regexp_extract_all(text, F.lit(rf"([^\n]{{1,{PARAGRAPH}}}\S{{0,{RUN}}})"), F.lit(1))
     return F.array_distinct(F.transform(
         pieces, lambda p: _let(F.xxhash64(p).bitwiseAND(_long(~CHECK)), _checked)))
 
@@ -54,6 +56,22 @@ def part_count(paragraphs: Column) -> Column:
     return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(paragraphs, F.lit(PER_PART)) / PER_PART))).cast("long")
 
 
+def _split(digests: Column, parts: Column) -> Column:
+    """The digests of each part, as an array of arrays.
+
+    They are split into groups of neighbouring parts first, because every filter reads all that it
+    is given and long documents have hundreds of parts.
+    """
+    def in_group(group: Column, near: Column) -> Column:
+        return F.transform(F.sequence(_long(0), near - 1), lambda n: F.filter(group, lambda d: _part(d, near) == n))
+
+    def in_groups(near: Column) -> Column:
+        return F.flatten(F.transform(F.sequence(_long(0), parts - 1, near), lambda first: _let(
+            F.filter(digests, lambda d: _part(d, parts).bitwiseAND(-near) == first), lambda g: in_group(g, near))))
+
+    return _let(F.pow(F.lit(2), F.floor(F.log2(parts) / 2)).cast("long"), in_groups)
+
+
 def sketch(digests: Column) -> Column:
     """The cells of one part, row after row, as an array of longs."""
     cells = F.array(*[_long(c) for c in range(CELLS)])
@@ -118,16 +136,14 @@ def differing_digests(a: Column, b: Column) -> Column:
             lambda found, n: F.when(found.isNotNull(), F.concat(
                 found, difference(piece(sides["a"], n), piece(sides["b"], n)))))
 
-    def in_part(number: Column, parts: Column) -> Column:
-        sides = F.struct(F.filter(a, lambda d: _part(d, parts) == number).alias("a"),
-                         F.filter(b, lambda d: _part(d, parts) == number).alias("b"))
-        return _let(sides, lambda s: F.aggregate(
-            F.sequence(F.lit(1), F.lit(MAX_DOUBLINGS)), difference(s["a"], s["b"]),
+    def in_part(a: Column, b: Column, parts: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(1), F.lit(MAX_DOUBLINGS)), difference(a, b),
             lambda found, i: F.when(found.isNotNull(), found).otherwise(
-                in_pieces(s, parts, F.pow(F.lit(2), i).cast("long")))))
+                in_pieces(F.struct(a.alias("a"), b.alias("b")), parts, F.pow(F.lit(2), i).cast("long"))))
 
     parts = part_count(F.greatest(F.size(a), F.size(b)))
-    return _let(parts, lambda p: F.flatten(F.transform(F.sequence(_long(0), p - 1), lambda n: in_part(n, p))))
+    return _let(parts, lambda p: F.flatten(F.zip_with(_split(a, p), _split(b, p), lambda x, y: in_part(x, y, p))))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -144,8 +160,7 @@ def fingerprint(digests: Column) -> Column:
     sketch in half as many parts, so that documents of different length can be compared.
     """
     parts = part_count(F.size(digests))
-    cells = _let(parts, lambda p: F.flatten(F.transform(F.sequence(_long(0), p - 1), lambda n: sketch(
-        F.filter(digests, lambda d: _part(d, p) == n)))))
+    cells = _let(parts, lambda p: F.flatten(F.transform(_split(digests, p), sketch)))
     return F.concat_ws("-", F.size(digests).cast("string"),
                        F.array_join(F.transform(cells, lambda c: F.lpad(F.hex(c), 16, "0")), ""))
 

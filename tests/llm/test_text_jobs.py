@@ -88,6 +88,15 @@ def test_fingerprints_recover_the_difference(spark):
         assert r.near == pytest.approx(len(set(r.a) & set(r.b)) / len(set(r.a) | set(r.b)) if r.a or r.b else 1.0)
 
 
+def test_fingerprints_see_an_unchanged_half(spark):
+    # Made-up texts: a short one, a long line without a full stop, a run without white space.
+    texts = [" ".join(f"word{i}" for i in range(n)) for n in (40, 1500)] + ["".join(map(str, range(500)))]
+    halves = [(i, t, t[:len(t) // 2] + "#" * (len(t) // 2), None) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(halves, "doc_id long, text string, edited string, next_text string")
+    got = fingerprints.fingerprint_versions(table).orderBy("doc_id").collect()
+    assert all(r.near_edited > 0.2 and r.near_next == 0 for r in got)
+
+
 def test_fingerprints_of_odd_texts(spark):
     table = spark.createDataFrame([(i, t, t, None) for i, t in enumerate(TEXTS)],
                                   "doc_id long, text string, edited string, next_text string")
