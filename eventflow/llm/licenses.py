@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.tables import read
 
-# (SPDX identifier, notice) for the one-line notices; whole licence texts are in known_licenses/.
+# (SPDX identifier, notice) for the one-line notices; whole licence texts are in known_licenses/, in
+# files named after the identifier and, where a licence has several wordings, "_" and the wording.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\");"),
@@ -32,6 +33,8 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
 )
+# What follows this line, advice on applying the licence, is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 # Spellings that licence texts use for the same word.
 EQUIVALENT = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense",
@@ -46,7 +49,7 @@ def canonical_lines(text: Column) -> Column:
 
     Copyright lines, blank lines and lines of punctuation become empty.
     """
-    notice = r"^[\W_]*(?:copyright[ \t:]*(?:\(c\)|©|\d|<)|\(c\)|©)"
+    notice = r"^[\W_]*(?:copyright[ \t:]*(?:\(c\)|©|\d|[<\[{])|\(c\)|©|all rights reserved[\W_]*$)"
     marks = r"[\x00-/:-`{-\xBF\u2000-\u206F\u3000-\u303F]+"
 
     def respelled(line: Column) -> Column:
@@ -57,21 +60,25 @@ def canonical_lines(text: Column) -> Column:
         return F.when(respell, usual_form).otherwise(line)
 
     def canonical(line: Column) -> Column:
-        copyrighted = (line.contains("copyright") | line.contains("(c)") | line.contains("©")) & line.rlike(notice)
+        copyrighted = (line.contains("copyright") | line.contains("(c)") | line.contains("©")
+                       | line.contains("all rights reserved")) & line.rlike(notice)
         return F.when(copyrighted, "").otherwise(F.trim(F.regexp_replace(line, marks, " ")))
 
     return F.transform(F.transform(F.split(F.lower(text), "\n"), canonical), respelled)
 
 
 def _whole(lines: Column) -> Column:
-    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    # Respelled again, because the two words can stand on different lines.
+    return F.replace(F.array_join(F.filter(lines, lambda line: line != ""), " "),
+                     F.lit("copyright holder"), F.lit("copyright owner"))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license, digest`` of every known text; a small table that ships with the library."""
-    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8"))
+    texts = [(f.name.removesuffix(".txt").partition("_")[0], f.read_text("utf-8"))
              for f in resources.files(__package__).joinpath("known_licenses").iterdir()
              if f.name.endswith(".txt")]
+    texts += [(name, text.partition(END_OF_TERMS)[0] + END_OF_TERMS) for name, text in texts if END_OF_TERMS in text]
     untitled = [(name, text.partition("\n")[2]) for name, text in texts]
     known = spark.createDataFrame([*NOTICES, *texts, *untitled], "license string, text string")
     return known.select("license", F.sha2(_whole(canonical_lines(F.col("text"))), 256).alias("digest")).distinct()

@@ -33,6 +33,22 @@ def test_licences_by_line_and_whole_text(spark):
                    3: ([], False), 4: ([], False), 5: ([], False)}
 
 
+def test_common_licences_are_found_as_whole_texts(spark):
+    folder = licenses.resources.files("eventflow.llm").joinpath("known_licenses")
+    texts = [(f.name.removesuffix(".txt").partition("_")[0], f.read_text("utf-8")) for f in folder.iterdir()]
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only",
+            "MPL-2.0"} <= {name for name, _ in texts}
+    by_name = dict(texts)
+    # A made-up owner, other line breaks, and a text without its appendix.
+    bsd = by_name["BSD-2-Clause"].replace("<year>, <copyright holders>", "2019, Jane Roe\nAll rights reserved.")
+    texts += [("BSD-2-Clause", bsd.replace("COPYRIGHT HOLDER", "COPYRIGHT\nHOLDER")),
+              ("Apache-2.0", by_name["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2019 Jane Roe")),
+              ("Apache-2.0", by_name["Apache-2.0"].partition("APPENDIX")[0])]
+    docs = spark.createDataFrame(rows([text for _, text in texts]), DOCS)
+    got = licenses.scan_licenses(docs, licenses.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [(r.licenses, r.whole_text) for r in got] == [([name], True) for name, _ in texts]
+
+
 def test_pages_by_rules_and_blocked_domains(spark):
     urls = ["http://WWW.Example.com/en/1?x", "http://example.com/en/", "https://a.example.com/de#t", "http://a.net/es/2",
             "http://a.bad.org/x", "http://bad.org", "http://notbad.org/", None, "no scheme", "http://x.com?q", "a://b.org:80/p"]
