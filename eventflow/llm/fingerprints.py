@@ -14,6 +14,8 @@ Where no white space follows within ``RUN`` characters, they are cut there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,73 +97,91 @@ def _in_cell(digest: Column, cell: Column) -> Column:
 def peel(cells: Column) -> Column:
     """The digests that a difference of two sketches holds; null when peeling gets stuck."""
     def single(value: Column, cell: Column) -> Column:
-        return ((value != 0) & _in_cell(value, cell)
-                & (_checked(value.bitwiseAND(_long(~CHECK))) == value))
+        return (value != 0) & (_checked(value.bitwiseAND(_long(~CHECK))) == value) & _in_cell(value, cell)
 
     def found_in(cells: Column) -> Column:
         return F.array_distinct(F.filter(cells, single))
 
+    def with_places(digest: Column) -> Column:
+        """The digest and a number with one bit for each of its cells."""
+        places = [F.call_function("shiftleft", _long(1 << (r << CELL_BITS)), F.shiftrightunsigned(
+            digest, CELL_SHIFT + CELL_BITS * r).bitwiseAND(_long(CELLS - 1)).cast("int")) for r in range(ROWS)]
+        return F.struct(digest.alias("digest"), reduce(Column.bitwiseOR, places).alias("places"))
+
     def without(cells: Column, digests: Column) -> Column:
-        return F.transform(cells, lambda value, cell: F.aggregate(
-            F.filter(digests, lambda d: _in_cell(d, cell)), value, lambda a, d: a.bitwiseXOR(d)))
+        return _let(F.transform(digests, with_places), lambda out: F.transform(cells, lambda value, cell: F.aggregate(
+            out, value, lambda a, d: F.when(F.getbit(d["places"], cell) == 1, a.bitwiseXOR(d["digest"])).otherwise(a))))
 
     def step(state: Column, _: Column) -> Column:
-        advanced = _let(found_in(state["cells"]), lambda new: F.struct(
-            without(state["cells"], new).alias("cells"),
-            F.concat(state["found"], new).alias("found"),
-            (F.size(new) > 0).alias("open")))
+        advanced = _let(found_in(state["cells"]), lambda new: F.when(F.size(new) > 0, F.struct(
+            without(state["cells"], new).alias("cells"), F.concat(state["found"], new).alias("found"),
+            F.lit(True).alias("open"))).otherwise(F.struct(
+                state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("open"))))
         return F.when(state["open"], advanced).otherwise(state)
 
+    def steps(state: Column, _: Column) -> Column:
+        """Some steps at once, so that a sketch that is soon peeled does not go through all of them."""
+        return F.when(state["open"], F.aggregate(F.sequence(F.lit(1), F.lit(CELLS)), state, step)).otherwise(state)
+
     start = F.struct(cells.alias("cells"), F.array().cast("array<bigint>").alias("found"),
                      F.lit(True).alias("open"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROWS * CELLS)), start, step,
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROWS)), start, steps,
                        lambda s: F.when(~F.exists(s["cells"], lambda v: v != 0), s["found"]))
 
 
+def parts_of(digests: Column, parts: Column) -> Column:
+    """The parts of a document's sketch: an array of ``digests`` and their ``cells``."""
+    return F.transform(_split(digests, parts), lambda d: F.struct(d.alias("digests"), sketch(d).alias("cells")))
+
+
+def sketched(text: Column) -> Column:
+    """A text's distinct paragraph digests and its sketch: ``digests, parts``."""
+    return _let(paragraph_digests(text), lambda d: F.struct(
+        d.alias("digests"), _let(part_count(F.size(d)), lambda p: parts_of(d, p)).alias("parts")))
+
+
 def differing_digests(a: Column, b: Column) -> Column:
-    """The digests that only one of the two paragraph sets ``a`` and ``b`` holds.
+    """The digests that only one of two sketched texts holds.
 
     Every part of the sketches is subtracted and peeled by itself.  Where that gets stuck, the
-    part is sketched again in 2, 4, 8 ... pieces.
+    part is sketched again in 2, 4, 8 ... pieces.  A text that has fewer parts than the other is
+    sketched again in as many.
     """
-    def difference(a: Column, b: Column) -> Column:
-        return peel(F.zip_with(sketch(a), sketch(b), lambda x, y: x.bitwiseXOR(y)))
+    def subtract(a: Column, b: Column) -> Column:
+        return peel(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)))
 
-    def in_pieces(sides: Column, parts: Column, pieces: Column) -> Column:
+    def in_pieces(a: Column, b: Column, parts: Column, pieces: Column) -> Column:
         def piece(digests: Column, number: Column) -> Column:
-            return F.filter(digests, lambda d: F.floor(_part(d, parts * pieces) / parts) == number)
+            return sketch(F.filter(digests, lambda d: F.floor(_part(d, parts * pieces) / parts) == number))
 
         return F.aggregate(
             F.sequence(_long(0), pieces - 1), F.array().cast("array<bigint>"),
-            lambda found, n: F.when(found.isNotNull(), F.concat(
-                found, difference(piece(sides["a"], n), piece(sides["b"], n)))))
+            lambda found, n: F.when(found.isNotNull(), F.concat(found, subtract(piece(a, n), piece(b, n)))))
 
     def in_part(a: Column, b: Column, parts: Column) -> Column:
         return F.aggregate(
-            F.sequence(F.lit(1), F.lit(MAX_DOUBLINGS)), difference(a, b),
+            F.sequence(F.lit(1), F.lit(MAX_DOUBLINGS)), subtract(a["cells"], b["cells"]),
             lambda found, i: F.when(found.isNotNull(), found).otherwise(
-                in_pieces(F.struct(a.alias("a"), b.alias("b")), parts, F.pow(F.lit(2), i).cast("long"))))
+                in_pieces(a["digests"], b["digests"], parts, F.pow(F.lit(2), i).cast("long"))))
+
+    def in_as_many(side: Column, parts: Column) -> Column:
+        return F.when(F.size(side["parts"]) == parts, side["parts"]).otherwise(parts_of(side["digests"], parts))
 
-    parts = part_count(F.greatest(F.size(a), F.size(b)))
-    return _let(parts, lambda p: F.flatten(F.zip_with(_split(a, p), _split(b, p), lambda x, y: in_part(x, y, p))))
+    parts = F.greatest(F.size(a["parts"]), F.size(b["parts"])).cast("long")
+    return _let(parts, lambda p: F.flatten(F.zip_with(in_as_many(a, p), in_as_many(b, p), lambda x, y: in_part(x, y, p))))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared part of two paragraph sets, 0 to 1; two empty sets are alike."""
-    both = F.size(a) + F.size(b)
+    """Shared part of two sketched texts' paragraphs, 0 to 1; two texts without any are alike."""
+    both = F.size(a["digests"]) + F.size(b["digests"])
     return _let(F.size(differing_digests(a, b)), lambda differing: F.when(both == 0, F.lit(1.0))
                 .otherwise((both - differing) / (both + differing)))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The fingerprint as text: the number of paragraphs, then every cell in hexadecimal.
-
-    The number of parts is a power of two.  The exclusive or of a sketch's two halves is the
-    sketch in half as many parts, so that documents of different length can be compared.
-    """
-    parts = part_count(F.size(digests))
-    cells = _let(parts, lambda p: F.flatten(F.transform(_split(digests, p), sketch)))
-    return F.concat_ws("-", F.size(digests).cast("string"),
+def fingerprint(text: Column) -> Column:
+    """A sketched text's fingerprint: the number of paragraphs, then every cell in hexadecimal."""
+    cells = F.flatten(F.transform(text["parts"], lambda p: p["cells"]))
+    return F.concat_ws("-", F.size(text["digests"]).cast("string"),
                        F.array_join(F.transform(cells, lambda c: F.lpad(F.hex(c), 16, "0")), ""))
 
 
@@ -174,12 +194,12 @@ def fingerprint_versions(versions: DataFrame) -> DataFrame:
     """
     texts = versions.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c)
                                         for c in ("text", "edited", "next_text")])
-    digests = texts.select(
+    sketches = texts.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         F.inline(F.array(F.struct(
-            paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("edit"),
-            paragraph_digests(F.col("next_text")).alias("next")))))
-    return digests.select(
+            sketched(F.col("text")).alias("own"), sketched(F.col("edited")).alias("edit"),
+            sketched(F.col("next_text")).alias("next")))))
+    return sketches.select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("edit")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("edit")).alias("near_edited"),
