@@ -28,9 +28,10 @@ from eventflow.llm.tables import read
 
 SPACE = "▁"
 NEVER = 1 << 40
-BATCH_CHARS = 1 << 21          # text taken at once
-INDEX_CHARS = 1 << 20          # new words indexed at once
-KNOWN_WORDS = 1_500_000        # encoded words that a worker keeps for the next texts
+BATCH_CHARS = 1 << 20          # text taken at once
+INDEX_CHARS = 1 << 18          # new words indexed at once
+KNOWN_BYTES = 100 << 20        # encoded words that a worker keeps for the next texts
+WORD_BYTES = 150               # what a word takes beside its characters and ids
 
 
 def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -101,7 +102,7 @@ class PieceModel:
     def symbols(self, codes: np.ndarray) -> np.ndarray:
         """Numbers of two non-zero bytes for characters, in order; 0 for those in no piece."""
         at = np.minimum(np.searchsorted(self.alphabet, codes), len(self.alphabet) - 1)
-        return np.where(self.alphabet[at] == codes, (1 + at // 254) * 256 + 1 + at % 254, 0)
+        return np.where(self.alphabet[at] == codes, (1 + at // 254) * 256 + 1 + at % 254, 0).astype(np.uint16)
 
     @staticmethod
     def keys(symbols: np.ndarray) -> np.ndarray:
@@ -156,10 +157,10 @@ class PieceModel:
         begins = ends - sizes
         inside = np.arange(len(codes)) - np.repeat(begins, sizes)
         # Suffixes of the joined text, cut where their word ends.
-        padded = np.concatenate([self.symbols(codes), np.zeros(self.longest, np.int64)])
+        padded = np.concatenate([self.symbols(codes), np.zeros(self.longest, np.uint16)])
         window = np.lib.stride_tricks.sliding_window_view(padded, self.longest)[:len(codes)]
         rest = np.repeat(ends, sizes) - np.arange(len(codes))
-        suffix = self.keys(np.where(np.arange(self.longest) < rest[:, None], window, 0))
+        suffix = self.keys(np.where(np.arange(self.longest) < rest[:, None], window, np.uint16(0)))
         order = np.argsort(suffix)
         ordered = suffix[order]
         low, high = np.searchsorted(ordered, self.first_key), np.searchsorted(ordered, self.last_key, "right")
@@ -216,6 +217,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.size = 0
         self.ids, self.start, self.count = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
@@ -226,6 +228,7 @@ class Encoder:
                 size += len(words[stop])
                 stop += 1
             parts.append(self._encode_new(words[at:stop]))
+            self.size += 4 * size + (stop - at) * WORD_BYTES
             at = stop
         ids = [self.ids, *[p[0].astype(np.int32) for p in parts]]
         self.count = np.concatenate([self.count, *[p[1] for p in parts]])
@@ -249,7 +252,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and how many each text has."""
-        if len(self.numbers) > KNOWN_WORDS:
+        if self.size > KNOWN_BYTES:
             self.forget()
         numbers, met, sizes = self.numbers, [], []
         known = len(numbers)
