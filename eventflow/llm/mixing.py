@@ -92,7 +92,8 @@ def mix(docs: DataFrame, tree: Sequence[Column], weights: Mapping[str, float], t
     ``tree`` has one column for each level, from the root down; null names count as empty.
     ``total`` is the token budget, by default as many tokens as ``docs`` has.  ``tokens`` measures
     a document, by default in words.  A document appears once for each pass that holds it, so a
-    wanted source is repeated and an unwanted one is cut.  Documents without tokens come along
+    wanted source is repeated and an unwanted one is cut, at the document that brings it nearest to
+    its budget; every source with a budget keeps a document.  Documents without tokens come along
     with every pass.  Repeated rows are separate documents.  An ``epoch`` column of ``docs`` is
     replaced.
     """
@@ -122,9 +123,12 @@ def mix(docs: DataFrame, tree: Sequence[Column], weights: Mapping[str, float], t
     clear = planned.filter(F.col("slice") != F.col("last_slice")).select(
         "row", (F.col("passes") + (F.col("slice") < F.col("last_slice")).cast("int")).alias("copies"))
     running = Window.partitionBy("leaf").orderBy("place", "row.doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    # The document that crosses the budget is taken if most of it fits, or if the source had none otherwise.
+    fits = F.col("upto") - F.col("tokens") / 2 <= F.col("rest")
+    only = (F.col("passes") == 0) & (F.col("rest") > 0) & (F.col("upto") == F.col("tokens"))
     split = (planned.filter(F.col("slice") == F.col("last_slice"))
              .withColumn("upto", F.col("before") + F.sum("tokens").over(running))
-             .select("row", (F.col("passes") + (F.col("upto") <= F.col("rest")).cast("int")).alias("copies")))
+             .select("row", (F.col("passes") + (fits | only).cast("int")).alias("copies")))
     return (clear.unionByName(split).filter("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"))
             .select(*[F.col("row")[c].alias(c) for c in docs.columns if c.lower() != "epoch"], "epoch"))

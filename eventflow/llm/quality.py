@@ -83,7 +83,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     """A model of the texts in ``docs`` that ``labels`` calls good (``quality`` 1) or poor (0).
 
     Both have ``doc_id``; labels that are null are left out and copies of a text count once.  Of
-    more than ``max_labelled`` texts, those with the smallest hashes are used.
+    more than ``max_labelled`` texts, those with the smallest hashes are used.  Without any, the
+    model gives every text 0.5.
     """
     chosen = (docs.select("doc_id", F.xxhash64("text").alias("place"))
               .join(labels.filter("quality is not null").select("doc_id", "quality"), "doc_id")
@@ -102,7 +103,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
 
     rows = sample.mapInArrow(describe, "shares binary, quality int").toArrow()
     if not len(rows):
-        raise ValueError("no labelled document to learn from")
+        return QualityModel(np.zeros(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.array([0.5]))
 
     def blocks():
         """The sample's rows, a few at a time, as the driver's memory holds them in half precision."""

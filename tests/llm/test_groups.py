@@ -114,3 +114,17 @@ def test_mix_fills_each_budget_and_keeps_columns(spark):
     again = mixing.mix(table, [F.col("lang")], {"en": 3.0}, total=8000, max_epochs=3)
     assert sorted(map(tuple, got.select("doc_id", "epoch").collect())) == sorted(map(tuple, again.select("doc_id", "epoch").collect()))
     assert mixing.mix(table.limit(0), [F.col("lang")], {}).count() == 0
+
+
+def test_a_source_with_one_long_document_stays_in_the_mix(spark):
+    docs = [(1, "long", "word " * 500)] + [(i, "other", "word " * 10) for i in range(2, 102)]
+    table = spark.createDataFrame(docs, "doc_id long, source string, text string")
+    got = mixing.mix(table, [F.col("source")], {"long": 0.01}, total=1000.0).groupBy("source").count().collect()
+    # The other source takes what is left, 990 words, to the nearest document.
+    assert {r.source: r["count"] for r in got} == {"long": 1, "other": 99}
+
+
+def test_sources_end_at_the_document_nearest_to_their_budget(spark):
+    table = spark.createDataFrame([(i, "s", "word " * 10) for i in range(50)], "doc_id long, source string, text string")
+    for total, want in ((104.0, 10), (106.0, 11), (1.0, 1)):
+        assert mixing.mix(table, [F.col("source")], {}, total=total).count() == want

@@ -96,12 +96,13 @@ def test_fingerprints_recover_the_difference(spark):
     lines = [f"line {i} of the made-up text" for i in range(400)]
     cases = [([], []), (lines[:5], lines[:5]), (lines[:40], lines[5:45]), (lines[:200], lines[200:]), (lines, lines[:-1])]
     table = spark.createDataFrame([("\n".join(a), "\n".join(b)) for a, b in cases], "a string, b string")
-    got = table.select(fingerprints.paragraph_digests(F.col("a")).alias("a"), fingerprints.paragraph_digests(F.col("b")).alias("b"))
-    got = got.select("a", "b", fingerprints.differing_digests(F.col("a"), F.col("b")).alias("d"),
+    got = table.select(fingerprints.sketched(F.col("a")).alias("a"), fingerprints.sketched(F.col("b")).alias("b"))
+    got = got.select("a.digests", F.col("b.digests").alias("others"), fingerprints.differing_digests(F.col("a"), F.col("b")).alias("d"),
                      fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect()
     for r in got:
-        assert sorted(r.d) == sorted(set(r.a) ^ set(r.b))
-        assert r.near == pytest.approx(len(set(r.a) & set(r.b)) / len(set(r.a) | set(r.b)) if r.a or r.b else 1.0)
+        a, b = set(r.digests), set(r.others)
+        assert sorted(r.d) == sorted(a ^ b)
+        assert r.near == pytest.approx(len(a & b) / len(a | b) if a or b else 1.0)
 
 
 def test_fingerprints_see_an_unchanged_half(spark):
@@ -162,3 +163,24 @@ def test_quality_takes_odd_texts(spark, sf001):
     assert len(got) == len(TEXTS) and all(0 <= r.score <= 1 and r.license == "taken" for r in got)
     assert len(quality.term_shares(pa.array([], pa.string()))) == 0
     assert np.isfinite(quality.term_shares(pa.array([None, ""]))).all()
+
+
+def test_quality_without_anything_to_learn_from(spark):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    model = quality.fit(spark.createDataFrame([], DOCS), labels)
+    assert quality.score_documents(spark.createDataFrame([], DOCS), model).collect() == []
+    assert {r.score for r in quality.score_documents(spark.createDataFrame(rows(TEXTS), DOCS), model).collect()} == {0.5}
+
+
+def test_pieces_and_fingerprints_of_empty_tables(spark):
+    assert pieces.encode_documents(spark.createDataFrame([], DOCS), pieces.default_model()).collect() == []
+    versions = spark.createDataFrame([], "doc_id long, text string, edited string, next_text string")
+    assert fingerprints.fingerprint_versions(versions).collect() == []
+
+
+def test_pieces_stay_right_when_words_are_forgotten(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "KNOWN_BYTES", 500)
+    encoder = pieces.Encoder(pieces.load_model(pieces.default_model()))
+    model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    for text in ["some words and some more", "other words, and more", "some words again"] * 2:
+        assert encoder.encode([text])[0].tolist() == model.encode(text)
