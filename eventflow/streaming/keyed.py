@@ -1,17 +1,15 @@
 """Per-key running aggregates on a stream, emitted for every record.
 
-Each micro-batch is handled as a batch computation plus a small state table:
-
-1. inside the batch, :func:`eventflow.operators.prefix.keyed_running` gives every row its
-   key's running count (and first value) in arrival order, computed block-wise, so a hot key
-   is split over many tasks rather than gathered into one;
-2. the state version left by the previous batch holds one row per key (rows seen so far and
-   the key's first value); joining it adds the earlier batches' count to every row;
-3. the next state version is the previous one merged with the batch's per-key totals, which
-   are combined before the shuffle.
-
-Across batches, the order is arrival order.  A replayed batch reads the same state version and
-keeps the outputs it already committed, so a restart neither loses nor repeats a record.
+The totals per key are a streaming aggregation, so Spark's state store holds them: a micro-batch
+reads and writes the totals of its own keys only, however many keys were seen before.  The stream
+carries its rows beside those totals, and each batch puts them together:
+
+1. :func:`eventflow.operators.prefix.keyed_running` gives every row its key's running count in
+   arrival order within the batch, block-wise, so a hot key is split over many tasks;
+2. the key's total up to this batch, less its rows in the batch, is what earlier batches add.
+
+Across batches, the order is arrival order.  A replayed batch starts from the same state and keeps
+the outputs it already committed, so a restart neither loses nor repeats a record.
 """
 
 from __future__ import annotations
@@ -24,42 +22,29 @@ from pyspark.sql import types as T
 
 from eventflow.operators.prefix import keyed_running
 from eventflow.streaming.runner import run_to_end
-from eventflow.streaming.state import VersionedState, persisted, read_batches, write_batch
+from eventflow.streaming.state import persisted, read_batches, write_batch
 
 
-def state_schema(df: DataFrame, key: str, first_col: str | None) -> T.StructType:
-    fields = [T.StructField(key, df.schema[key].dataType), T.StructField("seen", T.LongType())]
-    if first_col:
-        fields.append(T.StructField("first", df.schema[first_col].dataType))
-    return T.StructType(fields)
-
-
-def running_batch(batch: DataFrame, previous: DataFrame, *, key: str, order: str, then_by: Sequence[str] = (),
-                  first_col: str | None = None, block_size: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
-    """``(rows, next_state)`` for one micro-batch: every row with ``running_count`` (and
-    ``first_value``) continued from ``previous``, and the merged per-key state."""
-    inside = keyed_running(batch, key=key, order=order, then_by=then_by, first_col=first_col,
-                           block_size=block_size)
-    prev = previous.select(*[F.col(c).alias(f"_p_{c}") for c in previous.columns])
-    joined = inside.join(prev, inside[key].eqNullSafe(prev[f"_p_{key}"]), "left")
-    cols = [F.col(c) for c in batch.columns]
-    cols.append((F.coalesce(F.col("_p_seen"), F.lit(0)) + F.col("running_count")).alias("running_count"))
-    if first_col:
-        cols.append(F.when(F.col("_p_seen").isNotNull(), F.col("_p_first")).otherwise(F.col("first_value"))
-                    .alias("first_value"))
-    rows = joined.select(*cols)
+def key_totals(rows: DataFrame, *, key: str, order: str, then_by: Sequence[str] = (),
+               first_col: str | None = None) -> DataFrame:
+    """``key, seen, first``: how many rows each key has and the first row's ``first_col``."""
+    first = F.min_by(first_col, F.struct(order, *then_by)) if first_col else F.lit(None).cast("int")
+    return rows.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("seen"), first.alias("first"))
 
-    aggs = [F.count(F.lit(1)).alias("_b_seen")]
-    if first_col:
-        aggs.append(F.min_by(first_col, F.struct(order, *then_by)).alias("_b_first"))
-    totals = batch.groupBy(F.col(key).alias("_b_key")).agg(*aggs)
-    merged = totals.join(prev, totals["_b_key"].eqNullSafe(prev[f"_p_{key}"]), "full")
-    state = [F.coalesce(F.col(f"_p_{key}"), F.col("_b_key")).alias(key),
-             (F.coalesce(F.col("_p_seen"), F.lit(0)) + F.coalesce(F.col("_b_seen"), F.lit(0))).alias("seen")]
+
+def running_batch(batch: DataFrame, totals: DataFrame, *, key: str, order: str, then_by: Sequence[str] = (),
+                  first_col: str | None = None, block_size: int = 1_000_000) -> DataFrame:
+    """The rows of one micro-batch with ``running_count`` (and ``first_value``), where ``totals``
+    are the :func:`key_totals` of all rows up to and including the batch."""
+    inside = keyed_running(batch, key=key, order=order, then_by=then_by, block_size=block_size)
+    own = batch.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_own"))
+    earlier = (own.join(totals, F.col("_key").eqNullSafe(F.col("key")))
+               .select("_key", (F.col("seen") - F.col("_own")).alias("_earlier"), F.col("first").alias("_first")))
+    cols = [F.col(c) for c in batch.columns]
+    cols.append((F.col("_earlier") + F.col("running_count")).alias("running_count"))
     if first_col:
-        state.append(F.when(F.col("_p_seen").isNotNull(), F.col("_p_first")).otherwise(F.col("_b_first"))
-                     .alias("first"))
-    return rows, merged.select(*state)
+        cols.append(F.col("_first").alias("first_value"))
+    return inside.join(earlier, inside[key].eqNullSafe(F.col("_key"))).select(*cols)
 
 
 def run_running_per_key(spark: SparkSession, stream: DataFrame, out_dir: str, *, key: str, order: str,
@@ -67,19 +52,20 @@ def run_running_per_key(spark: SparkSession, stream: DataFrame, out_dir: str, *,
                         block_size: int = 1_000_000,
                         finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Run the stream to its end, writing ``<out_dir>/rows`` per batch (``finish`` may reshape
-    the rows first) and the per-key state under ``<out_dir>/state``."""
-    state = VersionedState(spark, f"{out_dir}/state", state_schema(stream, key, first_col))
+    the rows first)."""
+    how = {"key": key, "order": order, "then_by": then_by, "first_col": first_col}
+    rows, totals = F.struct(*stream.columns).alias("row"), F.struct("key", "seen", "first").alias("total")
+    both = stream.select(rows).unionByName(key_totals(stream, **how).select(totals), allowMissingColumns=True)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):
             if batch.isEmpty():
                 return
-            rows, next_state = running_batch(batch, state.before(batch_id), key=key, order=order,
-                                             then_by=then_by, first_col=first_col, block_size=block_size)
-            write_batch(finish(rows) if finish else rows, f"{out_dir}/rows", batch_id)
-            state.write(batch_id, next_state)
+            counted = running_batch(batch.where("row IS NOT NULL").select("row.*"),
+                                    batch.where("total IS NOT NULL").select("total.*"), block_size=block_size, **how)
+            write_batch(finish(counted) if finish else counted, f"{out_dir}/rows", batch_id)
 
-    run_to_end(stream.writeStream.foreachBatch(batch_fn), f"{out_dir}/checkpoint")
+    run_to_end(both.writeStream.outputMode("update").foreachBatch(batch_fn), f"{out_dir}/checkpoint")
 
 
 def read_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:

@@ -39,7 +39,7 @@ def _sink(df: DataFrame, out: str, name: str) -> None:
 
 def run_rolling_reduce(spark: SparkSession, lines_path: str, out: str, max_files_per_trigger: int | None = None) -> None:
     """Rolling per-sensor reduce, one record per reading; failing lines go to a quarantine.
-    Per-sensor count and first time live in a versioned state table, so a restart continues
+    Per-sensor count and first time live in the state store, so a restart continues
     them; the running counts inside a batch are computed block-wise, so a busy sensor is not
     gathered into one task."""
     lines = stream_sensor_lines(spark, lines_path, max_files_per_trigger)

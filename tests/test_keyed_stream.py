@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from eventflow.streaming.keyed import running_batch
+from eventflow.streaming.keyed import key_totals, running_batch
 
 
 def test_running_counts_across_batches(spark):
@@ -12,12 +12,11 @@ def test_running_counts_across_batches(spark):
     rnd = random.Random(7)
     rows = [(seq, rnd.choice(["hot"] * 6 + ["a", "b", None]), seq * 10) for seq in range(300)]
     schema = "seq long, k string, t long"
-    previous = spark.createDataFrame([], "k string, seen long, first long")
+    how = {"key": "k", "order": "seq", "first_col": "t"}
     got = {}
-    for part in (rows[:90], rows[90:200], rows[200:]):
-        batch = spark.createDataFrame(part, schema)
-        out, previous = running_batch(batch, previous, key="k", order="seq", first_col="t", block_size=16)
-        previous = spark.createDataFrame(previous.collect(), previous.schema)
+    for start, end in ((0, 90), (90, 200), (200, 300)):
+        totals = key_totals(spark.createDataFrame(rows[:end], schema), **how)
+        out = running_batch(spark.createDataFrame(rows[start:end], schema), totals, block_size=16, **how)
         got.update({r["seq"]: (r["running_count"], r["first_value"]) for r in out.collect()})
     seen, first, want = {}, {}, {}
     for seq, k, t in rows:
@@ -25,5 +24,3 @@ def test_running_counts_across_batches(spark):
         first.setdefault(k, t)
         want[seq] = (seen[k], first[k])
     assert got == want
-    state = {r["k"]: (r["seen"], r["first"]) for r in previous.collect()}
-    assert state == {k: (seen[k], first[k]) for k in seen}

@@ -91,9 +91,9 @@ def test_click_job_across_restart(spark, pieces, sf0001, tmp_path, files):
 @pytest.mark.parametrize("files", PACES)
 def test_abandoned_stream_across_restart(spark, pieces, sf0001, tmp_path, files):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    replay(pieces, files, landing, lambda: abandoned.run_abandoned_stream(
-        spark, f"{landing}/click_feed", f"{landing}/purchase_feed", out, max_files_per_trigger=1))
-    abandoned.finish_abandoned_stream(spark, out)
+    feeds = f"{landing}/click_feed", f"{landing}/purchase_feed"
+    replay(pieces, files, landing, lambda: abandoned.run_abandoned_stream(spark, *feeds, out, max_files_per_trigger=1))
+    abandoned.finish_abandoned_stream(spark, *feeds, out, max_files_per_trigger=1)
     assert_same(abandoned.read_abandoned(spark, out), abandonment.abandoned_clicks(spark, sf0001).toPandas())
 
 
