@@ -20,4 +20,4 @@ def blank_as_missing(value: Column) -> Column:
     White space is what the JVM's ``Character.isWhitespace`` accepts, so a value of only tabs,
     line breaks or Unicode space separators is a miss too.
     """
-    return value.isNull() | value.rlike(r"^\p{javaWhitespace}*$")
+    return value.isNull() | value.rlike(r"^\p{javaWhitespace}*\z")

@@ -7,7 +7,7 @@ one with the larger ``tie_breakers`` wins.
 
 Plan, chosen so that no key is ever processed as one group:
 
-0. The left rows of each ``(key, bucket)`` are counted.  The left rows of the largest groups are
+0. The left rows of each ``(key, bucket)`` are estimated from a sample.  Those of the largest groups are
    cut into slices of about ``slice_rows``, and their right rows are copied to every slice.
 1. Both sides get a time bucket (``bucket_seconds`` wide).  They are unioned and shuffled once
    on ``(key, bucket, slice)``; one sorted window pass gives each left row the nearest right row
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 _INTERNAL = ("_k", "_o", "_b", "_s", "_slices", "_kind", "_m", "_tb", "_lid")
 SLICE_ROWS = 1_000_000
+SAMPLED_ROWS = 10_000          # rows of a group of ``slice_rows`` that its estimate rests on
 MOST_SLICED = 10_000
 # Left rows without a key match nothing, so they are spread without being counted.
 KEYLESS_SLICES = 1024
@@ -42,10 +43,16 @@ def _bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(ts) / F.lit(seconds))
 
 
-def _large_groups(left: DataFrame, key: str, bucket: Column, slice_rows: int) -> DataFrame:
-    """``_k, _b, _slices`` of the groups with more than ``slice_rows`` left rows, the largest first."""
-    return (left.select(F.col(key).alias("_k"), bucket.alias("_b")).where("_k is not null and _b is not null")
-            .groupBy("_k", "_b").agg(F.count("*").alias("_n")).where(F.col("_n") > slice_rows)
+def _large_groups(left: DataFrame, key: str, bucket: Column, slice_rows: int, ids: Sequence[str]) -> DataFrame:
+    """``_k, _b, _slices`` of the groups with about ``slice_rows`` left rows or more, the largest first.
+
+    They are estimated from every n-th row by the hash of ``ids``.  Spark applies that filter where
+    it reads those columns, so what ``left`` computes is computed for the sample only.
+    """
+    nth = max(1, slice_rows // SAMPLED_ROWS)
+    return (left.where(F.pmod(F.xxhash64(*ids), F.lit(nth)) == 0)
+            .select(F.col(key).alias("_k"), bucket.alias("_b")).where("_k is not null and _b is not null")
+            .groupBy("_k", "_b").agg((F.count("*") * nth).alias("_n")).where(F.col("_n") > slice_rows)
             .orderBy(F.desc("_n")).limit(MOST_SLICED)
             .select("_k", "_b", F.ceil(F.col("_n") / slice_rows).cast("int").alias("_slices")))
 
@@ -104,7 +111,7 @@ def asof_join(
     if max_gap_seconds is not None:
         copies = -(-int(max_gap_seconds) // int(bucket_seconds))
         r = r.withColumn("_b", F.explode(F.sequence(F.col("_b"), F.col("_b") + F.lit(copies * sign), F.lit(sign))))
-    large = F.broadcast(_large_groups(left, key, _bucket(lt, bucket_seconds), slice_rows))
+    large = F.broadcast(_large_groups(left, key, _bucket(lt, bucket_seconds), slice_rows, left_id or left_cols))
     r = (r.join(large, ["_k", "_b"], "left")
          .withColumn("_s", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))).drop("_slices"))
     m_type = r.schema["_m"].dataType

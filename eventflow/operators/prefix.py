@@ -46,16 +46,18 @@ def keyed_running(
     w = Window.partitionBy("_kk", "_blk").orderBy(order, *then_by)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = [F.count(F.lit(1)).over(running).alias("_c_in")]
+    place = F.struct(order, *then_by)
     aggs = [F.count(F.lit(1)).alias("_c_blk")]
     if sum_col:
         cols.append(F.sum(sum_col).over(running).alias("_s_in"))
-        aggs.append(F.sum(sum_col).alias("_s_blk"))
+        # The block's last running sum: its values added in order, so that every run gives the same.
+        aggs.append(F.max_by("_s_in", place).alias("_s_blk"))
     if first_col:
         cols.append(F.first(first_col).over(running).alias("_f_in"))
-        aggs.append(F.min_by(first_col, F.struct(order, *then_by)).alias("_f_blk"))
+        aggs.append(F.min_by(first_col, place).alias("_f_blk"))
     inside = base.select("*", *cols)
 
-    per_block = base.groupBy("_kk", "_blk").agg(*aggs)
+    per_block = (inside if sum_col else base).groupBy("_kk", "_blk").agg(*aggs)
     before = (Window.partitionBy("_kk").orderBy("_blk")
               .rowsBetween(Window.unboundedPreceding, -1))
     offs = [F.coalesce(F.sum("_c_blk").over(before), F.lit(0)).alias("_c_off")]

@@ -9,7 +9,7 @@ with purchases and without gathering a user into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.times import minutes_between, utc_date
@@ -25,6 +25,7 @@ from eventflow.plans.events import (
     duckdb_minutes_sql,
     seconds,
 )
+from eventflow.session import fresh_dir
 from eventflow.sources.landed import CLICK_TOPIC, MESSAGE_KEY
 
 
@@ -149,19 +150,55 @@ def user_funnel_summary(spark: SparkSession, tables_dir: str, **band) -> DataFra
     )
 
 
-def approx_purchase_gap_quantiles(spark: SparkSession, tables_dir: str, *,
-                                  quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000,
-                                  bucket_seconds: int = 3600) -> DataFrame:
-    """Approximate quantiles of seconds from each click to its user's next purchase at or
-    after it; ``n`` counts the clicks that have one (exact)."""
-    cols = ["topic", "log_partition", "log_offset", "uid", "click_time"]
+def purchase_gaps(spark: SparkSession, tables_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """``procode, gap_s`` of each click whose user has a purchase at or after it: the seconds to the first."""
+    cols = ["topic", "log_partition", "log_offset", "uid", "procode", "click_time"]
     clicks, purchases = clicks_and_purchases(spark, tables_dir, cols)
     matched = asof_join(
         clicks, purchases, key="uid", left_time="click_time", right_time="purchase_time",
         direction="forward", inclusive=True, left_id=MESSAGE_KEY, bucket_seconds=bucket_seconds,
     ).where(F.col("match").isNotNull())
-    gaps = matched.select(
-        ((F.unix_micros("match.purchase_time") - F.unix_micros("click_time")) / 1e6).alias("gap_s"))
+    return matched.select(
+        "procode", ((F.unix_micros("match.purchase_time") - F.unix_micros("click_time")) / 1e6).alias("gap_s"))
+
+
+def medians(values: DataFrame, key: str, value: str, bucket: Column) -> DataFrame:
+    """``key, n, median`` of ``value``, exact.  ``bucket`` rises with the value.
+
+    Equal values are counted first.  Running sums over a key's buckets tell which of them hold its
+    middle values, and only those are searched, so no key's values are gathered in one task.
+    """
+    counted = values.groupBy(F.struct(key).alias("k"), bucket.alias("b"), value).agg(F.count(F.lit(1)).alias("times"))
+    path = fresh_dir(values.sparkSession, "value-counts")
+    counted.write.parquet(path)
+    counted = values.sparkSession.read.schema(counted.schema).parquet(path)
+    key_rows, up_to = Window.partitionBy("k"), Window.partitionBy("k").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = counted.groupBy("k", "b").agg(F.sum("times").alias("own")).select(
+        "k", "b", F.sum("own").over(key_rows).alias("n"), (F.sum("own").over(up_to) - F.col("own")).alias("before"), "own")
+    first, second = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    middle = buckets.where((F.col("before") < second) & (F.col("before") + F.col("own") >= first))
+    in_bucket = Window.partitionBy("k", "b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    placed = (counted.join(middle, ["k", "b"]).withColumn("to", F.col("before") + F.sum("times").over(in_bucket))
+              .withColumn("from", F.col("to") - F.col("times")))
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("from") < position) & (F.col("to") >= position), F.col(value)))
+
+    return placed.groupBy("k", "n").agg(((at(first) + at(second)) / 2).alias("median")).select(f"k.{key}", "n", "median")
+
+
+def purchase_gap_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product code: clicks followed by a purchase of the user, and the median seconds until then."""
+    gaps = purchase_gaps(spark, tables_dir)
+    return medians(gaps, "procode", "gap_s", F.floor(F.col("gap_s") / 3600)).withColumnRenamed("median", "median_gap_s")
+
+
+def approx_purchase_gap_quantiles(spark: SparkSession, tables_dir: str, *,
+                                  quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000,
+                                  bucket_seconds: int = 3600) -> DataFrame:
+    """Approximate quantiles of seconds from each click to its user's next purchase at or
+    after it; ``n`` counts the clicks that have one (exact)."""
+    gaps = purchase_gaps(spark, tables_dir, bucket_seconds)
     qs = [float(q) for q in quantiles]
     summary = gaps.agg(
         F.percentile_approx("gap_s", qs, accuracy).alias("values"),
@@ -218,3 +255,10 @@ SELECT CAST(hour(click_time AT TIME ZONE 'UTC') AS INT) AS hour_of_day, count(*)
        count(*) FILTER (WHERE abandoned) AS abandoned, count(*) FILTER (WHERE abandoned) / count(*) AS abandoned_share
 FROM flagged GROUP BY 1
 """
+
+PURCHASE_GAP_BY_PRODUCT_SQL = f"""WITH {duckdb_inputs_sql()},
+ordered AS (SELECT DISTINCT uid, purchase_time FROM purchases),
+gaps AS (SELECT k.procode, epoch(p.purchase_time) - epoch(k.click_time) AS gap_s
+         FROM clicks k ASOF JOIN ordered p ON k.uid = p.uid AND k.click_time <= p.purchase_time)
+SELECT procode, count(*) AS n, median(gap_s) AS median_gap_s FROM gaps GROUP BY procode
+"""

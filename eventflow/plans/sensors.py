@@ -156,6 +156,26 @@ def rolling_reduce_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rolling_reduce(readings(_lines(spark, tables_dir)))
 
 
+def warning_episodes(r: DataFrame, above: float = HIGH_ABOVE, block_size: int = 1_000_000) -> DataFrame:
+    """Each sensor's unbroken runs of readings above ``above``, in arrival order.
+
+    The readings of a run have the same number of lower ones before them.  That number is a running
+    sum in blocks, so neither a busy sensor nor a long run is gathered in one task.
+    """
+    high = greater(F.col("temperature"), above)
+    counted = keyed_running(r.withColumn("lower", (~high).cast("long")), key="id", order="seq", sum_col="lower",
+                            block_size=block_size)
+    return counted.where(high).groupBy("id", "running_sum").agg(
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.min_by("time", "seq").alias("start_time"),
+        F.max_by("time", "seq").alias("end_time"), F.count(F.lit(1)).alias("readings"),
+        F.max("temperature").alias("max_temperature")).drop("running_sum")
+
+
+def sensor_warning_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warning episodes of all sensors, one row for each."""
+    return warning_episodes(readings(_lines(spark, tables_dir)))
+
+
 def latest_readings(r: DataFrame) -> DataFrame:
     """Per id the reading with the largest seq (arrival order beats a late timestamp)."""
     return latest_per_key(r, "id", ["seq"], ["seq", "time", "temperature"])
@@ -216,6 +236,13 @@ SENSOR_SIDE_OUTPUT_SQL = _READINGS_CTE + """
 SELECT seq, CASE WHEN NOT isnan(temperature) AND temperature > 10 THEN 'tag1' ELSE 'tag2' END AS route, id FROM readings
 """
 
+SENSOR_WARNING_EPISODES_SQL = _READINGS_CTE + f""",
+runs AS (SELECT *, seq_in_id - row_number() OVER (PARTITION BY id ORDER BY seq) AS run
+         FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq) AS seq_in_id FROM readings) WHERE {_HIGH})
+SELECT id, min(seq) AS first_seq, max(seq) AS last_seq, arg_min(time, seq) AS start_time, arg_max(time, seq) AS end_time,
+       count(*) AS readings, max(temperature) AS max_temperature FROM runs GROUP BY id, run
+"""
+
 CONNECT_COMAP_SQL = _READINGS_CTE + f"""
 SELECT seq, id, CASE WHEN {_HIGH} THEN temperature END AS temperature,
        CASE WHEN {_HIGH} THEN 'warning' ELSE 'healthy' END AS status FROM readings

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventflow.plans import abandonment, verdicts
+from eventflow.plans import abandonment, sessions, verdicts
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -14,6 +14,8 @@ CASES = {
     "abandonment_by_day": (abandonment.abandonment_by_day, abandonment.ABANDONMENT_BY_DAY_SQL),
     "abandonment_by_partition": (abandonment.abandonment_by_partition, abandonment.ABANDONMENT_BY_PARTITION_SQL),
     "abandonment_by_hour_of_day": (abandonment.abandonment_by_hour_of_day, abandonment.ABANDONMENT_BY_HOUR_OF_DAY_SQL),
+    "purchase_gap_by_product": (abandonment.purchase_gap_by_product, abandonment.PURCHASE_GAP_BY_PRODUCT_SQL),
+    "user_sessions": (sessions.user_sessions, sessions.USER_SESSIONS_SQL),
     "user_funnel_summary": (abandonment.user_funnel_summary, abandonment.USER_FUNNEL_SUMMARY_SQL),
     "classify_clicks": (verdicts.classify_clicks, verdicts.CLASSIFY_CLICKS_SQL),
     "outcome_counts_by_hour": (verdicts.outcome_counts_by_hour, verdicts.OUTCOME_COUNTS_BY_HOUR_SQL),

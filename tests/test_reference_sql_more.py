@@ -35,6 +35,7 @@ CASES = {
     "select_tags": (sensors.select_tags, sensors.SELECT_TAGS_SQL),
     "sensor_split_union_job": (sensors.sensor_split_union, sensors.SENSOR_SPLIT_UNION_SQL),
     "sensor_side_output_job": (sensors.sensor_side_outputs, sensors.SENSOR_SIDE_OUTPUT_SQL),
+    "sensor_warning_episodes": (sensors.sensor_warning_episodes, sensors.SENSOR_WARNING_EPISODES_SQL),
     "connect_comap": (sensors.connect_comap, sensors.CONNECT_COMAP_SQL),
     "running_sum": (sensors.running_sum_view, sensors.RUNNING_SUM_SQL),
     "sensor_rolling_reduce_job": (sensors.rolling_reduce_view, sensors.SENSOR_ROLLING_REDUCE_SQL),
