@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
+ROW_BYTES = 1 << 12            # what a row weighs beside its text
 _IN_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -24,9 +25,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def chunks(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows with about ``CHUNK_BYTES`` of text, one row at least."""
+    """``batch`` in runs of rows that weigh about ``CHUNK_BYTES``, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    runs = np.cumsum(sizes) // CHUNK_BYTES
+    runs = np.cumsum(sizes + ROW_BYTES, dtype=np.int64) // CHUNK_BYTES
     cuts = np.flatnonzero(np.diff(runs)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
         yield batch.slice(start, stop - start)
