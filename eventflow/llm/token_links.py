@@ -31,7 +31,7 @@ from eventflow.llm.tables import read, settle
 from eventflow.llm.token_counts import SPLIT_PATTERN
 
 FREQUENT = 1 << 19             # links whose counts are sent to all tasks, 16 bytes each
-BATCH_CHARS = 1 << 20          # text taken at once
+BATCH_CHARS = 1 << 18          # text taken at once
 
 
 def printable_bytes() -> dict[str, int]:
