@@ -74,47 +74,35 @@ def _split(digests: Column, parts: Column) -> Column:
     return _let(F.pow(F.lit(2), F.floor(F.log2(parts) / 2)).cast("long"), in_groups)
 
 
-def sketch(digests: Column) -> Column:
-    """The cells of one part, row after row, as an array of longs."""
-    cells = F.array(*[_long(c) for c in range(CELLS)])
+def _places(digest: Column, attempt: Column | None) -> Column:
+    """A number with one bit for each of the digest's cells, which every attempt chooses anew."""
+    source = digest if attempt is None else F.xxhash64(digest, attempt)
+    return reduce(Column.bitwiseOR, [F.call_function(
+        "shiftleft", _long(1 << (r << CELL_BITS)), F.shiftrightunsigned(source, CELL_SHIFT + CELL_BITS * r)
+        .bitwiseAND(_long(CELLS - 1)).cast("int")) for r in range(ROWS)])
 
-    def row(r: int) -> Column:
-        shift = CELL_SHIFT + CELL_BITS * r
-        return F.transform(cells, lambda c: F.aggregate(
-            digests, _long(0), lambda a, d: F.when(
-                F.shiftrightunsigned(d, shift).bitwiseAND(_long(CELLS - 1)) == c, a.bitwiseXOR(d)).otherwise(a)))
 
-    return F.concat(*[row(r) for r in range(ROWS)])
+def _combined(cells: Column, digests: Column, attempt: Column | None) -> Column:
+    """``cells`` after exclusive or with each of the ``digests`` in its cells."""
+    placed = F.transform(digests, lambda d: F.struct(d.alias("digest"), _places(d, attempt).alias("places")))
+    return _let(placed, lambda own: F.transform(cells, lambda value, cell: F.aggregate(
+        own, value, lambda a, d: F.when(F.getbit(d["places"], cell) == 1, a.bitwiseXOR(d["digest"])).otherwise(a))))
 
 
-def _in_cell(digest: Column, cell: Column) -> Column:
-    """Whether ``digest`` belongs in the cell with this number, counted over all rows."""
-    shift = F.shiftright(cell, CELL_BITS) * CELL_BITS + CELL_SHIFT
-    return (F.call_function("shiftrightunsigned", digest, shift).bitwiseAND(_long(CELLS - 1))
-            == cell.cast("long").bitwiseAND(_long(CELLS - 1)))
+def sketch(digests: Column, attempt: Column | None = None) -> Column:
+    """The cells of one part, row after row, as an array of longs."""
+    return _combined(F.array(*[_long(0)] * (ROWS * CELLS)), digests, attempt)
 
 
-def peel(cells: Column) -> Column:
+def peel(cells: Column, attempt: Column | None = None) -> Column:
     """The digests that a difference of two sketches holds; null when peeling gets stuck."""
     def single(value: Column, cell: Column) -> Column:
-        return (value != 0) & (_checked(value.bitwiseAND(_long(~CHECK))) == value) & _in_cell(value, cell)
-
-    def found_in(cells: Column) -> Column:
-        return F.array_distinct(F.filter(cells, single))
-
-    def with_places(digest: Column) -> Column:
-        """The digest and a number with one bit for each of its cells."""
-        places = [F.call_function("shiftleft", _long(1 << (r << CELL_BITS)), F.shiftrightunsigned(
-            digest, CELL_SHIFT + CELL_BITS * r).bitwiseAND(_long(CELLS - 1)).cast("int")) for r in range(ROWS)]
-        return F.struct(digest.alias("digest"), reduce(Column.bitwiseOR, places).alias("places"))
-
-    def without(cells: Column, digests: Column) -> Column:
-        return _let(F.transform(digests, with_places), lambda out: F.transform(cells, lambda value, cell: F.aggregate(
-            out, value, lambda a, d: F.when(F.getbit(d["places"], cell) == 1, a.bitwiseXOR(d["digest"])).otherwise(a))))
+        return ((value != 0) & (_checked(value.bitwiseAND(_long(~CHECK))) == value)
+                & (F.getbit(_places(value, attempt), cell) == 1))
 
     def step(state: Column, _: Column) -> Column:
-        advanced = _let(found_in(state["cells"]), lambda new: F.when(F.size(new) > 0, F.struct(
-            without(state["cells"], new).alias("cells"), F.concat(state["found"], new).alias("found"),
+        advanced = _let(F.array_distinct(F.filter(state["cells"], single)), lambda new: F.when(F.size(new) > 0, F.struct(
+            _combined(state["cells"], new, attempt).alias("cells"), F.concat(state["found"], new).alias("found"),
             F.lit(True).alias("open"))).otherwise(F.struct(
                 state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("open"))))
         return F.when(state["open"], advanced).otherwise(state)
@@ -144,19 +132,20 @@ def differing_digests(a: Column, b: Column) -> Column:
     """The digests that only one of two sketched texts holds.
 
     Every part of the sketches is subtracted and peeled by itself.  Where that gets stuck, the
-    part is sketched again in 2, 4, 8 ... pieces.  A text that has fewer parts than the other is
+    part is sketched again in 2, 4, 8 ... pieces and with other cells, as two digests that share all
+    their cells never come apart.  A text that has fewer parts than the other is
     sketched again in as many.
     """
-    def subtract(a: Column, b: Column) -> Column:
-        return peel(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)))
+    def subtract(a: Column, b: Column, attempt: Column | None = None) -> Column:
+        return peel(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), attempt)
 
     def in_pieces(a: Column, b: Column, parts: Column, pieces: Column) -> Column:
         def piece(digests: Column, number: Column) -> Column:
-            return sketch(F.filter(digests, lambda d: F.floor(_part(d, parts * pieces) / parts) == number))
+            return sketch(F.filter(digests, lambda d: F.floor(_part(d, parts * pieces) / parts) == number), pieces)
 
         return F.aggregate(
             F.sequence(_long(0), pieces - 1), F.array().cast("array<bigint>"),
-            lambda found, n: F.when(found.isNotNull(), F.concat(found, subtract(piece(a, n), piece(b, n)))))
+            lambda found, n: F.when(found.isNotNull(), F.concat(found, subtract(piece(a, n), piece(b, n), pieces))))
 
     def in_part(a: Column, b: Column, parts: Column) -> Column:
         return F.aggregate(
