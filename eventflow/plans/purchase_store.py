@@ -36,10 +36,18 @@ def store_view(writes: DataFrame, as_of, ttl_seconds: int = STORE_TTL_SECONDS) -
     """Per uid the last write at or before ``as_of`` that is still unexpired at ``as_of``."""
     as_of = instant(as_of)
     latest = latest_per_key(writes.where(F.col("written_at") <= as_of), "uid", STORE_ORDER,
-                            ["written_at", "log_partition", "log_offset", "time_text", "value"])
+                            [c for c in writes.columns if c not in ("uid", "topic")])
     return latest.where(as_of < F.col("written_at") + seconds(ttl_seconds))
 
 
+def store_entries(writes: DataFrame, as_of, ttl_seconds: int = STORE_TTL_SECONDS) -> DataFrame:
+    """The live entries at ``as_of`` as ``store_key, uid, value, written_at, expires_at``."""
+    entries = writes.select("uid", *STORE_ORDER, "value")
+    return store_view(entries, as_of, ttl_seconds).select(
+        prefixed_key(F.col("uid")).alias("store_key"), "uid", "value",
+        "written_at", (F.col("written_at") + seconds(ttl_seconds)).alias("expires_at"))
+
+
 def latest_per_key_ttl(spark: SparkSession, tables_dir: str, *, as_of=DEFAULT_AS_OF,
                        ttl_seconds: int = STORE_TTL_SECONDS) -> DataFrame:
     """Each user's last-written purchase message at ``as_of`` if written within the TTL."""
@@ -53,9 +61,7 @@ def purchase_store(spark: SparkSession, tables_dir: str, *, as_of=None,
     """The key-value store (key ``BUY_<uid>``) as seen at ``as_of`` (default: the latest write)."""
     if as_of is None:
         as_of = max_written_at(spark, tables_dir, PURCHASES)
-    view = store_view(store_writes(load(spark, tables_dir, PURCHASES)), as_of, ttl_seconds)
-    return view.select(prefixed_key(F.col("uid")).alias("store_key"), "uid", "value",
-                       "written_at", (F.col("written_at") + seconds(ttl_seconds)).alias("expires_at"))
+    return store_entries(store_writes(load(spark, tables_dir, PURCHASES)), as_of, ttl_seconds)
 
 
 def store_changes(writes: DataFrame, horizon, *, ttl_seconds: int = STORE_TTL_SECONDS,

@@ -7,8 +7,10 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from eventflow.plans import abandonment, purchase_store, sensors, text, verdicts
+from eventflow.plans.events import PURCHASES, max_written_at
 from eventflow.sources.landed import stream_messages
 from eventflow.streaming import abandoned, click_job, retry, topics
 from eventflow.streaming import purchase_store as store_stream
@@ -123,17 +125,22 @@ def test_old_messages_are_taken(spark, pieces, sf0001, tmp_path):
     land({("purchase_feed", 6): pieces["purchase_feed", 6][::-1]}, {"purchase_feed": 6}, 1, landing)
     out = str(tmp_path / "out")
     store_stream.run_store_job(spark, f"{landing}/purchase_feed", out, max_files_per_trigger=1)
-    changes = spark.read.parquet(f"{out}/changes").where("change = 'upsert'").select("uid", "changed_at", "value")
+    writes = store_stream.read_writes(spark, out).select("uid", F.col("written_at").alias("changed_at"), "value")
     want = purchase_store.stream_latest_ttl_changes(spark, sf0001).where("change = 'upsert'")
-    assert_same(changes, want.select("uid", "changed_at", "value").toPandas())
+    assert_same(writes, want.select("uid", "changed_at", "value").toPandas())
 
 
 def test_store_job_across_restart(spark, pieces, sf0001, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     replay(pieces, ["purchase_feed"], landing, lambda: store_stream.run_store_job(
         spark, f"{landing}/purchase_feed", out, max_files_per_trigger=1))
-    changes = spark.read.parquet(f"{out}/changes").drop("batch_id")
-    assert_same(changes, purchase_store.stream_latest_ttl_changes(spark, sf0001).toPandas())
+    newest = max_written_at(spark, sf0001, PURCHASES)
+    store_stream.log_expiries_until(spark, out, newest)
+    assert_same(store_stream.read_changes(spark, out, newest),
+                purchase_store.stream_latest_ttl_changes(spark, sf0001).toPandas())
+    for as_of in ("2025-03-03 09:30:00", "2025-03-08 12:00:00"):
+        assert_same(store_stream.store_table(spark, out, as_of),
+                    purchase_store.purchase_store(spark, sf0001, as_of=as_of).toPandas())
 
 
 def test_text_streams_across_restart(spark, pieces, sf0001, tmp_path):
