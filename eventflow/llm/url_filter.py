@@ -9,6 +9,9 @@ domains; the second encodes those unlisted domains of the corpus that the first
 mistake; the third encodes the listed domains that the second accepts, and so on until no mistake
 is left.  As every domain of the corpus took part in building it, the cascade answers exactly for
 each of them, and the pages themselves are never joined or shuffled.
+
+A worker holds one cascade at a time.  A list that needs more than ``CASCADE_BYTES`` is split by the
+domains' hash into several cascades, and the pages pass through one after the other.
 """
 
 from __future__ import annotations
@@ -26,8 +29,7 @@ from eventflow.llm.tables import read, settle
 
 BITS_PER_KEY = 12
 HASHES = 6
-# A cascade above this size is not sent to the executors; a join on the domains is used instead.
-MAX_CASCADE_BYTES = 64 << 20
+CASCADE_BYTES = 64 << 20
 
 # (verdict, host, path prefix): the site sections that were reviewed by hand.
 REVIEWED_SECTIONS = (
@@ -129,26 +131,32 @@ def _filter_words(keys: DataFrame, level: int, n_words: int) -> np.ndarray:
     return out.view(np.uint64)
 
 
-def build_cascade(universe: DataFrame, listed: DataFrame,
-                  max_bytes: int = MAX_CASCADE_BYTES) -> Cascade | None:
-    """A cascade that tells the ``listed`` domains from all others of ``universe``.
+def domain_keys(universe: DataFrame, listed: DataFrame) -> DataFrame:
+    """``key, listed`` for each domain of ``universe``: its hash, and whether ``listed`` holds it.
+
+    Both frames hold one text column ``domain``.
+    """
+    return settle(universe.distinct().join(listed.distinct().withColumn("listed", F.lit(True)), "domain", "left")
+                  .select(F.xxhash64("domain").alias("key"), F.coalesce("listed", F.lit(False)).alias("listed")))
+
+
+def cascades_needed(keys: DataFrame, cascade_bytes: int = CASCADE_BYTES) -> int:
+    """Into how many cascades the keys have to be split.
 
-    Both frames hold one text column ``domain``.  Returns None when the filters would take more
-    than ``max_bytes``.
+    A filter accepts fewer than one in a hundred unlisted keys by mistake, so the levels after the
+    first take less than a hundredth of all keys would.
     """
-    keys = settle(universe.distinct().join(listed.distinct().withColumn("listed", F.lit(True)),
-                                           "domain", "left")
-                  .select(F.xxhash64("domain").alias("key"),
-                          F.coalesce("listed", F.lit(False)).alias("listed")))
-    cascade, spent = Cascade([]), 0
+    n, listed = keys.agg(F.count(F.lit(1)), F.count_if("listed")).first()
+    return 1 + (listed + n // 100) * BITS_PER_KEY // 8 // cascade_bytes
+
+
+def build_cascade(keys: DataFrame) -> Cascade:
+    """A cascade that tells the listed from the unlisted ``keys``."""
+    cascade = Cascade([])
     inside, outside = keys.filter("listed").select("key"), keys.filter("not listed").select("key")
     while n := inside.count():
-        n_words = -(-n * BITS_PER_KEY // 64) + 1
-        spent += 8 * n_words
-        if spent > max_bytes:
-            return None
         level = len(cascade.levels)
-        cascade.levels.append(_filter_words(inside, level, n_words))
+        cascade.levels.append(_filter_words(inside, level, -(-n * BITS_PER_KEY // 64) + 1))
         mistakes = _accepted(outside, cascade, level)
         inside, outside = mistakes, inside
     return cascade
@@ -162,8 +170,12 @@ def _accepted(keys: DataFrame, cascade: Cascade, level: int) -> DataFrame:
     return keys.mapInArrow(keep, "key long")
 
 
-def on_list(domains: Column, cascade: Cascade) -> Column:
-    """Whether any of the ``domains`` (an array of texts) is listed in ``cascade``."""
+def in_part(key: Column, part: int, parts: int) -> Column:
+    return F.pmod(key, F.lit(parts)) == part
+
+
+def on_list(domains: Column, cascade: Cascade, part: int = 0, parts: int = 1) -> Column:
+    """Whether ``cascade``, built over one part of the keys, lists any of the ``domains`` (an array of texts)."""
     @F.arrow_udf("boolean")
     def any_listed(keys: pa.Array) -> pa.Array:
         found = cascade.contains(keys.flatten().to_numpy(zero_copy_only=False))
@@ -171,12 +183,12 @@ def on_list(domains: Column, cascade: Cascade) -> Column:
         sizes = np.concatenate([[0], np.cumsum(keys.value_lengths().to_numpy(zero_copy_only=False))])
         return pa.array(ends[sizes[1:]] > ends[sizes[:-1]])
 
-    return any_listed(F.transform(domains, lambda d: F.xxhash64(d)))
+    return any_listed(F.filter(F.transform(domains, lambda d: F.xxhash64(d)), lambda key: in_part(key, part, parts)))
 
 
 def judge_pages(pages: DataFrame, blocked: DataFrame,
                 rules: Sequence[tuple[str, str, str]] = REVIEWED_SECTIONS,
-                max_bytes: int = MAX_CASCADE_BYTES) -> DataFrame:
+                cascade_bytes: int = CASCADE_BYTES) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every page.
 
     ``blocked`` holds one text column ``domain``.  Pages with a null URL or without a host are
@@ -185,16 +197,14 @@ def judge_pages(pages: DataFrame, blocked: DataFrame,
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"),
                           url_path(F.col("url")).alias("path"))
     universe = judged.select("host").distinct().select(F.explode(domains_of(F.col("host"))).alias("domain"))
-    cascade = build_cascade(universe, blocked, max_bytes)
-    if cascade is None:
-        bad = (universe.distinct().join(blocked, "domain", "left_semi"))
-        hosts = (judged.select("host").distinct()
-                 .withColumn("domain", F.explode(domains_of(F.col("host"))))
-                 .join(bad, "domain", "left_semi").select("host").distinct()
-                 .withColumn("listed", F.lit(True)))
-        judged = judged.join(hosts, "host", "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
-    else:
-        judged = judged.withColumn("listed", on_list(domains_of(F.col("host")), cascade))
+    keys = domain_keys(universe, blocked)
+    parts = cascades_needed(keys, cascade_bytes)
+    judged = judged.withColumn("listed", F.lit(False))
+    for part in range(parts):
+        if part:
+            judged = settle(judged)     # ends the pass, so that workers drop the cascade before
+        cascade = build_cascade(keys.filter(in_part(F.col("key"), part, parts)))
+        judged = judged.withColumn("listed", F.col("listed") | on_list(domains_of(F.col("host")), cascade, part, parts))
     host, path = F.col("host"), F.col("path")
     return judged.select(
         "page_id", "host", "path", matching_rule(host, path, rules).alias("rule"),

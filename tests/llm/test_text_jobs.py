@@ -56,8 +56,8 @@ def test_pages_by_rules_and_blocked_domains(spark):
     blocked = spark.createDataFrame([("bad.org",), ("unseen.org",)], "domain string")
     want = [("www.example.com/en/", "allow"), ("example.com/en/", "block"), ("com/", "allow"), ("net/es/", "block"),
             (None, "block"), (None, "block"), (None, "allow"), (None, "allow"), (None, "allow"), (None, "allow"), (None, "allow")]
-    for max_bytes in (1 << 20, 0):     # 0: too large for a cascade, so a join answers
-        got = url_filter.judge_pages(pages, blocked, max_bytes=max_bytes).orderBy("page_id").collect()
+    for cascade_bytes in (1 << 20, 1):     # 1: the domains are split into several cascades
+        got = url_filter.judge_pages(pages, blocked, cascade_bytes=cascade_bytes).orderBy("page_id").collect()
         assert [(r.rule, r.verdict) for r in got] == want
     assert url_filter.judge_pages(pages.limit(0), blocked).count() == 0
 
@@ -65,7 +65,9 @@ def test_pages_by_rules_and_blocked_domains(spark):
 def test_cascade_is_exact_over_its_universe(spark):
     names = spark.range(5000).select(F.concat(F.lit("d"), "id").alias("domain"))
     listed = names.filter(F.crc32("domain") % 3 == 0)
-    cascade = url_filter.build_cascade(names, listed)
+    domains = url_filter.domain_keys(names, listed)
+    assert url_filter.cascades_needed(domains) == 1 and url_filter.cascades_needed(domains, 1000) == 3
+    cascade = url_filter.build_cascade(domains)
     assert len(cascade.levels) > 1
     keys = names.select(F.xxhash64("domain").alias("k"), (F.crc32("domain") % 3 == 0).alias("listed")).toPandas()
     assert (cascade.contains(keys.k.to_numpy()) == keys.listed.to_numpy()).all()
