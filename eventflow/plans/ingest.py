@@ -1,9 +1,8 @@
 """Landing jobs: validated typed tables with a quarantine, idempotent publishing and merging.
 
-``validate_messages`` gives every distinct message exactly one place: the typed table when the
+``run_ingest`` gives every distinct message exactly one place: the typed table when the
 body decodes (string uid, valid time), else the quarantine with the first failing reason of
-``null_value``, ``not_json``, ``no_uid``, ``bad_time``.  The landing jobs write new folders and
-never replace existing ones; merging into the message table inserts only unseen keys, so a
+``null_value``, ``not_json``, ``no_uid``, ``bad_time``.  Merging into the message table inserts only unseen keys, so a
 replayed batch adds nothing.
 """
 
@@ -15,44 +14,42 @@ from pyspark.sql import functions as F
 from eventflow.functions.json_events import encode_event
 from eventflow.functions.times import utc_text
 from eventflow.plans.events import CLICKS, PURCHASES, decode_events, distinct_messages, duckdb_decoded_sql, load
+from eventflow.session import fresh_dir
+from eventflow.sinks.checked import land_checked
+from eventflow.sinks.topics import write_topic_messages, written_messages
 from eventflow.sources.landed import MESSAGE_KEY, MESSAGE_SCHEMA, PURCHASE_TOPIC, read_messages
-from eventflow.sinks.topics import write_topic_messages
 
 
-def validate_messages(messages: DataFrame, time_name: str) -> tuple[DataFrame, DataFrame]:
-    """``(good, quarantine)`` for the distinct messages of ``messages``."""
+QUARANTINE_COLUMNS = [*MESSAGE_KEY, "written_at", "msg_key", "value", "reason"]
+
+
+def checked_messages(messages: DataFrame, time_name: str) -> DataFrame:
+    """The distinct messages with their decoded fields and the ``reason`` to set one aside, or null."""
     d = decode_events(distinct_messages(messages))
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~F.col("is_object"), F.lit("not_json"))
               .when(F.col("uid").isNull(), F.lit("no_uid"))
               .when(F.col("event_time").isNull(), F.lit("bad_time")))
-    checked = d.withColumn("reason", reason)
-    good = checked.where(F.col("reason").isNull()).select(
-        *MESSAGE_KEY, "written_at", "uid", "procode", F.col("event_time").alias(time_name), "value")
-    quarantine = checked.where(F.col("reason").isNotNull()).select(
-        *MESSAGE_KEY, "written_at", "msg_key", "value", "reason")
-    return good, quarantine
+    return d.select(*MESSAGE_KEY, "written_at", "msg_key", "uid", "procode", F.col("event_time").alias(time_name),
+                    "value", reason.alias("reason"))
 
 
-def click_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed table of the good click and retry messages."""
-    return validate_messages(load(spark, tables_dir, CLICKS), "click_time")[0]
-
+def run_ingest(messages: DataFrame, target_dir: str, time_name: str) -> tuple[DataFrame, DataFrame]:
+    """Land ``messages`` in ``target_dir`` and return the ``(good, quarantine)`` tables written there."""
+    checked = checked_messages(messages, time_name)
+    landed = land_checked(checked, target_dir)
+    good = [*MESSAGE_KEY, "written_at", "uid", "procode", time_name, "value"]
+    return landed.where("status = 'good'").select(*good), landed.where("status = 'quarantine'").select(*QUARANTINE_COLUMNS)
 
-def purchase_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed table of the good purchase messages."""
-    return validate_messages(load(spark, tables_dir, PURCHASES), "purchase_time")[0]
 
+def click_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the click and retry messages and return the typed table of the good ones."""
+    return run_ingest(load(spark, tables_dir, CLICKS), fresh_dir(spark, "clicks"), "click_time")[0]
 
-def run_ingest(spark: SparkSession, source_path: str, target_dir: str, time_name: str) -> dict[str, str]:
-    """Land ``source_path`` as ``<target_dir>/good`` and ``<target_dir>/quarantine``.
 
-    Existing folders are never replaced: a rerun takes a new ``target_dir``."""
-    good, quarantine = validate_messages(read_messages(spark, source_path), time_name)
-    paths = {"good": f"{target_dir}/good", "quarantine": f"{target_dir}/quarantine"}
-    good.write.mode("errorifexists").parquet(paths["good"])
-    quarantine.write.mode("errorifexists").parquet(paths["quarantine"])
-    return paths
+def purchase_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the purchase messages and return the typed table of the good ones."""
+    return run_ingest(load(spark, tables_dir, PURCHASES), fresh_dir(spark, "purchases"), "purchase_time")[0]
 
 
 def publish_messages(messages: DataFrame) -> DataFrame:
@@ -66,7 +63,8 @@ def publish_messages(messages: DataFrame) -> DataFrame:
 
 
 def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish_messages(load(spark, tables_dir, PURCHASES))
+    """Publish every decoded purchase to a new topic folder and return what was written."""
+    return written_messages(publish_messages(load(spark, tables_dir, PURCHASES)), fresh_dir(spark, "purchase-topic"))
 
 
 def run_publish(spark: SparkSession, source_path: str, target: str, kafka: dict | None = None) -> None:
@@ -127,8 +125,6 @@ FROM (SELECT * FROM click_feed UNION ALL SELECT * FROM purchase_feed)
 def topic_landing_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge both landed feeds into a fresh message table, replaying the click feed once more
     to show that a replay adds nothing, and return the table."""
-    from eventflow.session import fresh_dir
-
     target = fresh_dir(spark, "landing") + "/messages"
     for table in (CLICKS, PURCHASES, CLICKS):
         merge_messages(spark, load(spark, tables_dir, table), target)

@@ -16,6 +16,8 @@ from eventflow.functions.once import with_columns_once
 from eventflow.functions.readings import parse_reading
 from eventflow.operators.prefix import keyed_running
 from eventflow.operators.store import latest_per_key
+from eventflow.session import fresh_dir
+from eventflow.sinks.checked import land_checked
 from eventflow.sources.lines import read_sensor_lines
 from eventflow.sources.paths import table_path
 from eventflow.sources.spread import spread
@@ -51,22 +53,16 @@ def high_low(c: Column) -> Column:
     return F.when(greater(c, HIGH_ABOVE), F.lit("high")).otherwise(F.lit("low"))
 
 
-def sensor_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings(_lines(spark, tables_dir))
-
-
-def sensor_quarantine(lines: DataFrame) -> DataFrame:
-    return with_parsed(lines).where(F.col("reason").isNotNull()).select("seq", "source_file", "value", "reason")
+def run_sensor_ingest(lines: DataFrame, target_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Land ``lines`` in ``target_dir`` and return the ``(readings, quarantine)`` tables written there."""
+    landed = land_checked(with_parsed(lines), target_dir)
+    return (landed.where("status = 'good'").select("seq", "source_file", "id", "time", "temperature"),
+            landed.where("status = 'quarantine'").select("seq", "source_file", "value", "reason"))
 
 
-def run_sensor_ingest(spark: SparkSession, source_path: str, target_dir: str) -> dict[str, str]:
-    """Write ``<target_dir>/readings`` and ``<target_dir>/quarantine``; existing folders are
-    never replaced, so a rerun takes a new ``target_dir``."""
-    lines = read_sensor_lines(spark, source_path)
-    paths = {"readings": f"{target_dir}/readings", "quarantine": f"{target_dir}/quarantine"}
-    readings(lines).write.mode("errorifexists").parquet(paths["readings"])
-    sensor_quarantine(lines).write.mode("errorifexists").parquet(paths["quarantine"])
-    return paths
+def sensor_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the sensor lines and return the typed table of readings."""
+    return run_sensor_ingest(_lines(spark, tables_dir), fresh_dir(spark, "readings"))[0]
 
 
 def sensor_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,6 +205,14 @@ readings AS (SELECT seq, source_file, f1 AS id, time, temperature FROM c WHERE r
 
 SENSOR_INGEST_SQL = _READINGS_CTE + "SELECT * FROM readings"
 
+SENSOR_HOURLY_SUMMARY_SQL = _READINGS_CTE + """
+SELECT id, CAST(floor(time / 3600.0) AS BIGINT) AS hour, count(*) AS readings, count(*) FILTER (WHERE NOT isfinite(temperature)) AS non_finite,
+       min(temperature) FILTER (WHERE isfinite(temperature)) AS min_temperature,
+       max(temperature) FILTER (WHERE isfinite(temperature)) AS max_temperature,
+       avg(temperature) FILTER (WHERE isfinite(temperature)) AS mean_temperature
+FROM readings GROUP BY ALL
+"""
+
 SENSOR_QUALITY_BY_FILE_SQL = _READINGS_CTE + """
 SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS parsed,
        count(*) FILTER (WHERE reason = 'fields') AS bad_fields, count(*) FILTER (WHERE reason = 'time') AS bad_time,

@@ -32,6 +32,8 @@ from eventflow.plans.events import (
     max_written_at,
     seconds,
 )
+from eventflow.session import fresh_dir
+from eventflow.sinks.topics import written_messages
 from eventflow.sources.landed import CLICK_TOPIC, MESSAGE_KEY, OUTPUT_TOPIC, RETRY_TOPIC
 
 STORE_ORDER = ["written_at", "log_partition", "log_offset"]
@@ -123,6 +125,11 @@ def topic_messages(spark: SparkSession, tables_dir: str, *, as_of=DEFAULT_AS_OF)
                          F.col("log_offset").alias("source_log_offset"), "value")
 
 
+def topic_sink(spark: SparkSession, tables_dir: str, *, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write those messages to new topic folders and return what was written."""
+    return written_messages(topic_messages(spark, tables_dir, as_of=as_of), fresh_dir(spark, "click-topics"))
+
+
 def _uid_messages(spark: SparkSession, tables_dir: str, table: str, topics=None) -> DataFrame:
     """Messages whose body is a JSON object with a string uid (time not checked)."""
     m = load(spark, tables_dir, table)

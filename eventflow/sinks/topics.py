@@ -28,3 +28,9 @@ def write_topic_messages(messages: DataFrame, target: str, *, kafka: dict[str, s
             .options(**kafka).save()
         return
     messages.write.mode(mode).partitionBy("topic").parquet(target)
+
+
+def written_messages(messages: DataFrame, target: str) -> DataFrame:
+    """Land ``messages`` under ``target``, a new folder, and return them as read back from there."""
+    write_topic_messages(messages, target)
+    return messages.sparkSession.read.schema(messages.schema).parquet(target).select(*messages.columns)

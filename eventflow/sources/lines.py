@@ -37,6 +37,9 @@ def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int
     return stream_table(spark, path, TEXT_LINE_SCHEMA, max_files_per_trigger)
 
 
-def read_raw_text(spark: SparkSession, path: str) -> DataFrame:
-    """Plain text files read with the one-column ``value string`` schema."""
-    return spark.read.schema("value string").text(path)
+def read_raw_text(spark: SparkSession, path: str, schema: str = "value string") -> DataFrame:
+    """Plain text files, one row per line; only a line feed ends a line.
+
+    ``schema`` can also name the columns by which the folder is partitioned.
+    """
+    return spark.read.schema(schema).option("lineSep", "\n").text(path)

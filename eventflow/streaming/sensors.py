@@ -117,14 +117,14 @@ def label_lines(df: DataFrame, label: str) -> DataFrame:
 
 def run_echo(spark: SparkSession, lines_path: str, out: str, label: str = "sensor",
              max_files_per_trigger: int | None = None) -> None:
-    """Every raw line unchanged (``messages``) and as labelled text written by one writer
-    (``printed``)."""
+    """Every raw line unchanged (``messages``) and as labelled text (``printed``), whose files
+    follow each other in ``seq`` order."""
     lines = stream_sensor_lines(spark, lines_path, max_files_per_trigger).select("seq", "value")
 
     def batch(b: DataFrame, batch_id: int) -> None:
         b = b.persist()
         write_batch(b, f"{out}/messages", batch_id)
-        write_batch(label_lines(b.orderBy("seq"), label).coalesce(1), f"{out}/printed", batch_id, fmt="text")
+        write_batch(label_lines(b.orderBy("seq"), label), f"{out}/printed", batch_id, fmt="text")
         b.unpersist()
 
     run_to_end(lines.writeStream.foreachBatch(batch), f"{out}/checkpoint")
@@ -158,3 +158,42 @@ def sensor_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "sensor-latest")
     run_latest_upsert(spark, table_path(tables_dir, SENSORS), out)
     return VersionedState(spark, f"{out}/latest", LATEST_SCHEMA).latest()
+
+
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("hour", T.LongType()), T.StructField("readings", T.LongType()),
+    T.StructField("finite", T.LongType()), T.StructField("low", T.DoubleType()), T.StructField("high", T.DoubleType()),
+    T.StructField("total", T.DoubleType()),
+])
+
+
+def run_hourly_summary(spark: SparkSession, lines_path: str, out: str, max_files_per_trigger: int | None = None) -> None:
+    """Each batch's readings, summed up by sensor and hour.
+
+    The parts of an hour are put together when the summary is read.  No state is held, and a reading
+    counts in its own hour however late it arrives.
+    """
+    def batch(lines: DataFrame, batch_id: int) -> None:
+        t = F.col("temperature")
+        finite = F.when(~F.isnan(t) & (F.abs(t) != float("inf")), t)
+        write_batch(readings(lines).groupBy("id", F.floor(F.col("time") / 3600).alias("hour")).agg(
+            F.count(F.lit(1)).alias("readings"), F.count(finite).alias("finite"), F.min(finite).alias("low"),
+            F.max(finite).alias("high"), F.sum(finite).alias("total")), f"{out}/parts", batch_id)
+
+    lines = stream_sensor_lines(spark, lines_path, max_files_per_trigger)
+    run_to_end(lines.writeStream.foreachBatch(batch), f"{out}/checkpoint")
+
+
+def hourly_summary(spark: SparkSession, out: str) -> DataFrame:
+    """Per sensor and hour since 1970: readings, and the span and mean of the finite temperatures."""
+    return read_batches(spark, f"{out}/parts", SUMMARY_SCHEMA).groupBy("id", "hour").agg(
+        F.sum("readings").alias("readings"), (F.sum("readings") - F.sum("finite")).alias("non_finite"),
+        F.min("low").alias("min_temperature"), F.max("high").alias("max_temperature"),
+        (F.sum("total") / F.sum("finite")).alias("mean_temperature"))
+
+
+def sensor_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the landed sensor lines and return the summary of every hour."""
+    out = fresh_dir(spark, "sensor-hours")
+    run_hourly_summary(spark, table_path(tables_dir, SENSORS), out)
+    return hourly_summary(spark, out)

@@ -20,7 +20,7 @@ CASES = {
     "classify_clicks": (verdicts.classify_clicks, verdicts.CLASSIFY_CLICKS_SQL),
     "outcome_counts_by_hour": (verdicts.outcome_counts_by_hour, verdicts.OUTCOME_COUNTS_BY_HOUR_SQL),
     "route_by_verdict": (verdicts.route_by_verdict, verdicts.ROUTE_BY_VERDICT_SQL),
-    "topic_sink": (verdicts.topic_messages, verdicts.TOPIC_SINK_SQL),
+    "topic_sink": (verdicts.topic_sink, verdicts.TOPIC_SINK_SQL),
     "lookup_join": (verdicts.lookup_join, verdicts.LOOKUP_JOIN_SQL),
     "asof_join_ttl": (verdicts.asof_join_ttl, verdicts.ASOF_JOIN_TTL_SQL),
     "abandoned_click_job": (verdicts.clicks_judged_on_arrival, verdicts.ABANDONED_CLICK_JOB_SQL),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from eventflow.plans import ingest, messages, purchase_store, sensors, text
+from eventflow.plans import ingest, messages, offsets, purchase_store, sensors, shoppers, text
+from eventflow.streaming import sensors as sensor_stream
 from tests.conftest import assert_same, duck
 
 CASES = {
@@ -40,6 +41,10 @@ CASES = {
     "running_sum": (sensors.running_sum_view, sensors.RUNNING_SUM_SQL),
     "sensor_rolling_reduce_job": (sensors.rolling_reduce_view, sensors.SENSOR_ROLLING_REDUCE_SQL),
     "sensor_latest_upsert": (sensors.sensor_latest_view, sensors.SENSOR_LATEST_UPSERT_SQL),
+    "landed_offset_ranges": (offsets.landed_offset_ranges, offsets.LANDED_OFFSET_RANGES_SQL),
+    "purchase_attribution": (shoppers.purchase_attribution, shoppers.PURCHASE_ATTRIBUTION_SQL),
+    "user_retention": (shoppers.user_retention, shoppers.USER_RETENTION_SQL),
+    "sensor_hourly_summary": (sensor_stream.sensor_hourly_summary, sensors.SENSOR_HOURLY_SUMMARY_SQL),
     "sensor_topic_echo": (sensors.sensor_echo_view, sensors.SENSOR_TOPIC_ECHO_SQL),
 }
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.store_keys import blank_as_missing
 from eventflow.plans.abandonment import medians
+from eventflow.plans.offsets import offset_ranges
 from eventflow.plans.sensors import warning_episodes
 from eventflow.plans.sessions import sessions
 
@@ -60,3 +61,21 @@ def test_only_white_space_is_blank(spark):
     texts = [None, "", " \t\n", "\u2003", "a", " a ", "\u0085", "\u00a0"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(blank_as_missing(F.col("t"))).collect()
     assert [r[0] for r in got] == [True, True, True, True, False, False, False, False]
+
+
+def test_offset_ranges_cross_blocks(spark):
+    rnd = random.Random(4)
+    landed = sorted({(p, o) for p in (0, 1) for o in range(100) if rnd.random() < 0.9})
+    rows = [("t", p, o, o) for p, o in landed]
+    table = spark.createDataFrame(rows + rows[:20], "topic string, log_partition int, log_offset long, s long").withColumn(
+        "written_at", F.timestamp_seconds("s"))
+    want = []
+    for partition in (0, 1):
+        before = None
+        for _, run in groupby(enumerate(o for p, o in landed if p == partition), key=lambda x: x[1] - x[0]):
+            run = [o for _, o in run]
+            want.append((partition, run[0], run[-1], None if before is None else run[0] - before - 1))
+            before = run[-1]
+    for block_size in (7, 1000):
+        got = offset_ranges(table, block_size).select("log_partition", "first_offset", "last_offset", "missing_before")
+        assert sorted(tuple(r) for r in got.collect()) == want
