@@ -32,7 +32,7 @@ from eventflow.session import fresh_dir
 from eventflow.sources.landed import CLICK_TOPIC, MESSAGE_KEY, PURCHASE_TOPIC, RETRY_TOPIC, table_path
 from eventflow.streaming.feeds import FINAL_BATCH, FeedProgress, close_job, message_stream, require_open
 from eventflow.streaming.runner import run
-from eventflow.streaming.state import VersionedState, persisted, read_batches, write_batch
+from eventflow.streaming.state import VersionedState, read_batches, state_on_disk, stored, write_batch
 
 STORE_SCHEMA = T.StructType([
     T.StructField("uid", T.StringType()),
@@ -72,7 +72,7 @@ class _State:
 
 def _judge(clicks: DataFrame, purchases: DataFrame, batch_id: int, out_dir: str) -> None:
     """Judge ``clicks`` and write them, their bodies by destination, and the hourly counts."""
-    with persisted(judge_on_arrival(clicks, purchases)) as judged:
+    with stored(clicks.sparkSession, judge_on_arrival(clicks, purchases)) as judged:
         write_batch(judged.select(*JUDGED_SCHEMA.fieldNames()), f"{out_dir}/judged", batch_id)
         write_batch(judged.where(F.col("destination").isNotNull())
                     .select(F.col("destination").alias("topic"), F.col("log_partition").alias("source_log_partition"),
@@ -86,24 +86,23 @@ def _judge(clicks: DataFrame, purchases: DataFrame, batch_id: int, out_dir: str)
 def judge_batch(batch: DataFrame, batch_id: int, out_dir: str, state: _State,
                 ttl_seconds: int = STORE_TTL_SECONDS) -> None:
     """One micro-batch of the click job (see the module description)."""
-    with persisted(batch):
-        if batch.isEmpty():
+    with stored(state.waiting.spark, decode_events(batch)) as decoded:
+        if decoded.isEmpty():
             return
-        with persisted(decode_events(batch)) as decoded:
-            reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-                      .when(~F.col("is_object"), F.lit("not_json"))
-                      .when(F.col("uid").isNull(), F.lit("no_uid"))
-                      .when(F.col("event_time").isNull(), F.lit("bad_time")))
-            write_batch(decoded.where(~F.col("decoded"))
-                        .select(*MESSAGE_KEY, "written_at", "value", reason.alias("reason")),
-                        f"{out_dir}/quarantine", batch_id)
-            progress = state.progress.advance(batch, batch_id)
-            clicks = state.waiting.before(batch_id).unionByName(new_clicks(decoded, CLICK_TOPIC, RETRY_TOPIC))
-            purchases = state.purchases.before(batch_id).unionByName(new_purchases(decoded))
-            ready = F.coalesce(F.unix_micros("written_at") < progress.purchases_to, F.lit(True))
-            _judge(clicks.where(ready), purchases, batch_id, out_dir)
-            state.waiting.write(batch_id, clicks.where(~ready))
-            state.purchases.write(batch_id, still_stored(purchases, min(progress), ttl_seconds))
+        reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
+                  .when(~F.col("is_object"), F.lit("not_json"))
+                  .when(F.col("uid").isNull(), F.lit("no_uid"))
+                  .when(F.col("event_time").isNull(), F.lit("bad_time")))
+        write_batch(decoded.where(~F.col("decoded"))
+                    .select(*MESSAGE_KEY, "written_at", "value", reason.alias("reason")),
+                    f"{out_dir}/quarantine", batch_id)
+        progress = state.progress.advance(decoded, batch_id)
+        clicks = state.waiting.before(batch_id).unionByName(new_clicks(decoded, CLICK_TOPIC, RETRY_TOPIC))
+        purchases = state.purchases.before(batch_id).unionByName(new_purchases(decoded))
+        ready = F.coalesce(F.unix_micros("written_at") < progress.purchases_to, F.lit(True))
+        _judge(clicks.where(ready), purchases, batch_id, out_dir)
+        state.waiting.write(batch_id, clicks.where(~ready))
+        state.purchases.write(batch_id, still_stored(purchases, min(progress), ttl_seconds))
 
 
 def new_clicks(decoded: DataFrame, *topics: str) -> DataFrame:
@@ -136,7 +135,8 @@ def run_click_job(spark: SparkSession, clicks: str | DataFrame, purchases: str |
     stream = message_stream(spark, [clicks, purchases], dedupe_hours=dedupe_hours,
                             max_files_per_trigger=max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda b, i: judge_batch(b, i, out_dir, state))
-    run(writer, f"{out_dir}/checkpoint", processing_time)
+    with state_on_disk(spark):
+        run(writer, f"{out_dir}/checkpoint", processing_time)
 
 
 def finish_click_job(spark: SparkSession, out_dir: str) -> None:

@@ -25,7 +25,7 @@ from eventflow.sources.landed import CLICK_TOPIC, OUTPUT_TOPIC, table_path
 from eventflow.streaming.click_job import STORE_SCHEMA, WAITING_SCHEMA, new_clicks, new_purchases, still_stored
 from eventflow.streaming.feeds import FINAL_BATCH, FeedProgress, close_job, message_stream, require_open
 from eventflow.streaming.runner import run
-from eventflow.streaming.state import VersionedState, persisted, read_batches, write_batch
+from eventflow.streaming.state import VersionedState, read_batches, state_on_disk, stored, write_batch
 
 DECIDED_SCHEMA = T.StructType([
     T.StructField("log_partition", T.IntegerType()), T.StructField("log_offset", T.LongType()),
@@ -44,7 +44,7 @@ class _State:
 def _decide(clicks: DataFrame, purchases: DataFrame, until: Column, batch_id: int, out_dir: str, state: _State,
             ttl_seconds: int = STORE_TTL_SECONDS) -> None:
     """Write the clicks decided at or before ``until`` and keep the others pending."""
-    with persisted(decide_pending(clicks, purchases, until, ttl_seconds=ttl_seconds)) as decided:
+    with stored(state.pending.spark, decide_pending(clicks, purchases, until, ttl_seconds=ttl_seconds)) as decided:
         done = decided.where(F.col("decided_at").isNotNull())
         write_batch(done.select(*DECIDED_SCHEMA.fieldNames()), f"{out_dir}/decided", batch_id)
         write_batch(done.where(F.col("outcome").isin("expired", "late_purchase"))
@@ -56,17 +56,16 @@ def _decide(clicks: DataFrame, purchases: DataFrame, until: Column, batch_id: in
 
 def retry_round(batch: DataFrame, batch_id: int, out_dir: str, state: _State,
                 ttl_seconds: int = STORE_TTL_SECONDS) -> None:
-    with persisted(batch):
-        if batch.isEmpty():
+    with stored(state.pending.spark, decode_events(batch)) as decoded:
+        if decoded.isEmpty():
             return
-        with persisted(decode_events(batch)) as decoded:
-            progress = state.progress.advance(batch, batch_id)
-            clicks = state.pending.before(batch_id).unionByName(new_clicks(decoded, CLICK_TOPIC))
-            purchases = state.purchases.before(batch_id).unionByName(new_purchases(decoded))
-            # More purchases written at the very instant of the newest one may follow.
-            until = F.timestamp_micros(F.lit(progress.purchases_to - 1))
-            _decide(clicks, purchases, until, batch_id, out_dir, state, ttl_seconds)
-            state.purchases.write(batch_id, still_stored(purchases, min(progress), ttl_seconds))
+        progress = state.progress.advance(decoded, batch_id)
+        clicks = state.pending.before(batch_id).unionByName(new_clicks(decoded, CLICK_TOPIC))
+        purchases = state.purchases.before(batch_id).unionByName(new_purchases(decoded))
+        # More purchases written at the very instant of the newest one may follow.
+        until = F.timestamp_micros(F.lit(progress.purchases_to - 1))
+        _decide(clicks, purchases, until, batch_id, out_dir, state, ttl_seconds)
+        state.purchases.write(batch_id, still_stored(purchases, min(progress), ttl_seconds))
 
 
 def run_retry_loop(spark: SparkSession, clicks: str | DataFrame, purchases: str | DataFrame, out_dir: str, *,
@@ -78,7 +77,8 @@ def run_retry_loop(spark: SparkSession, clicks: str | DataFrame, purchases: str
     state = _State(spark, out_dir, delay)
     stream = message_stream(spark, [clicks, purchases], max_files_per_trigger=max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda b, i: retry_round(b, i, out_dir, state))
-    run(writer, f"{out_dir}/checkpoint", processing_time)
+    with state_on_disk(spark):
+        run(writer, f"{out_dir}/checkpoint", processing_time)
 
 
 def finish_retry_loop(spark: SparkSession, out_dir: str, until=None) -> None:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from eventflow.session import fresh_dir
+
 ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
 # Spark's default keeps the state in the executors' heap, where a long backlog does not fit.
 DISK_STATE = {
@@ -38,6 +40,22 @@ def state_on_disk(spark: SparkSession):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stored(spark: SparkSession, df: DataFrame):
+    """``df`` computed once into a table of its own, which is removed when the block ends.
+
+    Jobs that read a persisted frame before it is complete compute its missing parts themselves, each
+    on its own executor.  For a micro-batch that means its scan, decoding and de-duplication.
+    """
+    path = fresh_dir(spark, "batch")
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs, hpath = _fs(spark, path)
+        fs.delete(hpath, True)
+
+
 @contextmanager
 def persisted(df: DataFrame):
     """``df`` kept (memory, spilling to disk) while the block runs, then released.

@@ -1,12 +1,14 @@
-"""Streaming jobs keep large state out of the heap."""
+"""Streaming jobs keep large state out of the heap and read each micro-batch once."""
 
 from __future__ import annotations
 
 import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from eventflow.sources.landed import MESSAGE_SCHEMA
-from eventflow.streaming import abandoned
+from eventflow.streaming import abandoned, retry
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -34,3 +36,16 @@ def test_abandoned_stream_keeps_its_state_on_disk(spark, tmp_path):
     assert "RocksDBStateStoreProvider" in Path(tmp_path, "out/checkpoint/offsets/0").read_text()
     abandoned.finish_abandoned_stream(spark, *feeds, str(tmp_path / "out"))
     assert {r.uid for r in abandoned.read_abandoned(spark, str(tmp_path / "out")).collect()} == {"u2", "u3", "u4"}
+
+
+def test_retry_round_reads_its_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    batch = messages(spark, "BPE_CLICK", 40).unionByName(messages(spark, "BPE_BUY", 20))
+    batch = batch.withColumn("value", F.udf(seen, useArrow=False)("value")).select(*batch.columns)
+    retry.retry_round(batch, 0, str(tmp_path), retry._State(spark, str(tmp_path)))
+    assert read.value == 60
