@@ -16,16 +16,7 @@ MICROS_PER_MINUTE = 60_000_000
 def parse_event_time(text: Column) -> Column:
     """Parse ``y-M-d H:m:s`` text (padded or not) as a UTC instant; null unless a real date
     with hour 0-23 and minute and second 0-59."""
-    parts = F.split(text, "[- :]")
-
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    hour, minute, second = part(3), part(4), part(5)
-    return F.when(
-        text.rlike(EVENT_TIME_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59),
-        F.try_make_timestamp(part(0), part(1), part(2), hour, minute, second, F.lit("UTC")),
-    )
+    return F.when(text.rlike(EVENT_TIME_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def minutes_between(start: Column, end: Column) -> Column:
