@@ -28,7 +28,7 @@ from eventflow.llm.tables import settle
 SCALE = 256                    # components are rounded down to 1 / SCALE, which makes scores exact
 BLOCK = 1 << 14                # vectors in one tree
 ANCHORS = 1 << 14              # anchors that search it in one task
-FANOUT, LEAF = 16, 128
+FANOUT, LEAF = 16, 1024       # large leaves: one product over many rows costs less than many small ones
 LARGEST = (1 << 63) - 1
 
 
