@@ -28,9 +28,9 @@ from eventflow.llm.tables import read
 
 SPACE = "▁"
 NEVER = 1 << 40
-BATCH_CHARS = 1 << 20          # text taken at once
+BATCH_CHARS = 1 << 19          # text taken at once
 INDEX_CHARS = 1 << 18          # new words indexed at once
-KNOWN_BYTES = 100 << 20        # encoded words that a worker keeps for the next texts
+KNOWN_BYTES = 48 << 20         # encoded words that a task keeps for its next texts
 WORD_BYTES = 150               # what a word takes beside its characters and ids
 
 
@@ -86,7 +86,7 @@ class PieceModel:
         self.raw = np.frombuffer(b"".join(raw), np.uint8)
         self.raw_length = np.array([len(r) for r in raw])
         self.raw_start = np.cumsum(self.raw_length) - self.raw_length
-        self._seen, self._fits = np.full(1 << 21, -1, np.int64), np.zeros(1 << 21, bool)
+        self._seen, self._fits = np.full(1 << 19, -1, np.int64), np.zeros(1 << 19, bool)
 
     def merge(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
         """The pieces that merging leaves of ``text``, and the last two that it joined."""
@@ -273,12 +273,6 @@ class Encoder:
         return self.ids[_ragged(self.start[met], counts)], np.diff(upto)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(path: str) -> Encoder:
-    """The encoder that the tasks of one Python worker share."""
-    return Encoder(load_model(path))
-
-
 def decode(model: PieceModel, ids: np.ndarray, counts: np.ndarray) -> list[str]:
     """The texts of consecutive runs of ``counts`` ids; bytes that are not UTF-8 become U+FFFD."""
     widths = model.raw_length[ids]
@@ -305,7 +299,8 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """
     def encode(batches):
         model = load_model(model_file)
-        encoder = worker_encoder(model_file)
+        # Workers outlive their tasks: words kept for longer would take memory from whatever runs next.
+        encoder = Encoder(model)
         for batch in _some_at_a_time(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids, counts = encoder.encode(texts)

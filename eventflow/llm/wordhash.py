@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19          # hashing takes about 40 times as much
 ROW_BYTES = 1 << 12            # what a row weighs beside its text
 _IN_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)

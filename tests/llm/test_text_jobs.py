@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from eventflow.llm import chat_format, fingerprints, licenses, pieces, quality, token_counts, url_filter
+from eventflow.llm import chat_format, fingerprints, licenses, pieces, quality, token_counts, url_filter, wordhash
 
 DOCS = "doc_id long, text string, license string, score double"
 # Made-up texts with the odd cases that every job has to take.
@@ -186,3 +188,26 @@ def test_pieces_stay_right_when_words_are_forgotten(spark, monkeypatch):
     model = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
     for text in ["some words and some more", "other words, and more", "some words again"] * 2:
         assert encoder.encode([text])[0].tolist() == model.encode(text)
+
+
+def test_workers_keep_no_words_after_encoding(spark):
+    def known(batches):
+        list(batches)
+        gc.collect()
+        kept = sum(len(e.numbers) for e in gc.get_objects() if type(e).__name__ == "Encoder")
+        yield pa.record_batch([pa.array([kept], pa.int64())], names=["kept"])
+
+    docs = spark.createDataFrame(rows(TEXTS), DOCS).repartition(4)
+    assert pieces.encode_documents(docs, pieces.default_model()).count() == len(TEXTS)
+    assert {r.kept for r in spark.range(0, 16, 1, 16).mapInArrow(known, "kept long").collect()} == {0}
+
+
+def test_scoring_takes_little_memory_beside_the_texts():
+    batch = pa.record_batch([pa.array(["some words of a long made-up text " * 3000] * 80)], names=["text"])
+    tracemalloc.start()
+    try:
+        for part in wordhash.chunks(batch, 0):
+            quality.term_shares(part.column(0))
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
