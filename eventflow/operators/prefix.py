sensor_rolling_reduce_job: read lines for the quarantine and the readings together

Symptom: The job scanned and parsed all sensor lines three times, and shuffled every reading twice.
Evidence: Over 0.02 GB it read 3,677,276 rows and shuffled 49 MB. One scan served only the quarantine; the second shuffle, by sensor alone, joined the totals of earlier batches and put a busy sensor in one task.
Fix: Each batch of the one stream writes its failing lines and its readings. Earlier totals are joined to a sensor's blocks of readings, not to the readings. The quarantine is now written batch by batch, so a job with a quarantine from before should go on in a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1981 -> 484 s, shuffle 0.45 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 4.60 GB, longest task 52 -> 8 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 11068 -> 1187 s, shuffle 2.68 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 26.56 -> 27.58 GB, longest task 174 -> 18 s, peak JVM execution memory of a task 738 -> 201 MB; with hot keys, at 1 GB of input CPU 2042 -> 521 s, shuffle 0.45 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 4.60 GB, longest task 53 -> 13 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -35,9 +35,14 @@ def keyed_running(
     count_name: str = "running_count",
     sum_name: str = "running_sum",
     first_name: str = "first_value",
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``running_count`` (and ``running_sum`` of ``sum_col``, ``first_value`` of
-    ``first_col`` when given) per ``key`` in ``(order, *then_by)`` order."""
+    ``first_col`` when given) per ``key`` in ``(order, *then_by)`` order.
+
+    ``earlier`` (``key``, ``seen``, ``first``) continues the counts of earlier rows: for every key of
+    ``df``, how many there were and the first value that all its rows get.
+    """
     block = F.floor(F.col(order) / F.lit(block_size))
     # The key wrapped in a struct is never null, and structs with null fields compare equal, so
     # rows with a null key form one group in the windows and the join alike, while the join
@@ -66,6 +71,11 @@ def keyed_running(
     if first_col:
         offs.append(F.first("_f_blk").over(before).alias("_f_off"))
     offsets = per_block.select("_kk", "_blk", *offs)
+    if earlier is not None:
+        # Joined to the blocks, not to the rows, which would be shuffled again, a busy key into one task.
+        known = earlier.select(F.struct(F.col("key").alias("k")).alias("_kk"), F.col("seen").alias("_seen"),
+                               F.col("first").alias("_first"))
+        offsets = offsets.join(known, "_kk").withColumn("_c_off", F.col("_c_off") + F.col("_seen"))
 
     out = inside.join(offsets, ["_kk", "_blk"], "left")
     result: list[Column] = [F.col(c) for c in df.columns]
@@ -74,5 +84,6 @@ def keyed_running(
         result.append(F.when(F.col("_s_off").isNull(), F.col("_s_in"))
                       .otherwise(F.col("_s_off") + F.col("_s_in")).alias(sum_name))
     if first_col:
-        result.append(F.when(F.col("_c_off") > 0, F.col("_f_off")).otherwise(F.col("_f_in")).alias(first_name))
+        first = F.when(F.col("_c_off") > 0, F.col("_f_off")).otherwise(F.col("_f_in"))
+        result.append((first if earlier is None else F.col("_first")).alias(first_name))
     return out.select(*result)

@@ -39,8 +39,9 @@ def with_parsed(lines: DataFrame) -> DataFrame:
 
 
 def readings(lines: DataFrame) -> DataFrame:
-    """Parsed readings: ``seq, source_file, id, time, temperature``."""
-    return with_parsed(lines).where(F.col("reason").isNull()).select(
+    """Parsed readings: ``seq, source_file, id, time, temperature``, from lines or :func:`with_parsed` lines."""
+    parsed = lines if "reason" in lines.columns else with_parsed(lines)
+    return parsed.where(F.col("reason").isNull()).select(
         "seq", "source_file", "id", "time", "temperature")
 
 

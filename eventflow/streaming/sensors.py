@@ -42,10 +42,14 @@ def run_rolling_reduce(spark: SparkSession, lines_path: str, out: str, max_files
     Per-sensor count and first time live in the state store, so a restart continues
     them; the running counts inside a batch are computed block-wise, so a busy sensor is not
     gathered into one task."""
-    lines = stream_sensor_lines(spark, lines_path, max_files_per_trigger)
-    parsed = with_parsed(lines)
-    _sink(parsed.where(F.col("reason").isNotNull()).select("seq", "source_file", "value", "reason"),
-          out, "quarantine")
+    failing = F.col("reason").isNotNull()
+    # Only failing lines keep their text and file, so that a batch holds no more than it writes.
+    parsed = with_parsed(stream_sensor_lines(spark, lines_path, max_files_per_trigger)).withColumns(
+        {name: F.when(failing, F.col(name)) for name in ("value", "source_file")})
+
+    def set_aside(rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows.where(failing).select("seq", "source_file", "value", "reason"), f"{out}/quarantine", batch_id)
+
     def reduce_step(rows: DataFrame) -> DataFrame:
         n = F.col("running_count")
         return rows.select(
@@ -54,8 +58,8 @@ def run_rolling_reduce(spark: SparkSession, lines_path: str, out: str, max_files
             F.when(n == 1, F.col("temperature")).otherwise(F.col("temperature") + ROLLING_TEMPERATURE_STEP)
             .alias("temperature"))
 
-    run_running_per_key(spark, readings(stream_sensor_lines(spark, lines_path, max_files_per_trigger)),
-                        f"{out}/reduced", key="id", order="seq", first_col="time", finish=reduce_step)
+    run_running_per_key(spark, parsed, f"{out}/reduced", key="id", order="seq", first_col="time", finish=reduce_step,
+                        counted=readings, beside=set_aside)
 
 
 def rolling_reduced(spark: SparkSession, out: str) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from eventflow.sources.landed import MESSAGE_SCHEMA
 from eventflow.streaming import abandoned, retry
+from eventflow.streaming import sensors as sensor_stream
+from eventflow.streaming.keyed import key_totals, running_batch
+from tests.builders import write_lines
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -49,3 +52,46 @@ def test_retry_round_reads_its_batch_once(spark, tmp_path):
     batch = batch.withColumn("value", F.udf(seen, useArrow=False)("value")).select(*batch.columns)
     retry.retry_round(batch, 0, str(tmp_path), retry._State(spark, str(tmp_path)))
     assert read.value == 60
+
+
+def counting_reads(spark, monkeypatch):
+    """How many sensor lines the streams read, as an accumulator."""
+    read, plain = spark.sparkContext.accumulator(0), sensor_stream.stream_sensor_lines
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    monkeypatch.setattr(sensor_stream, "stream_sensor_lines", lambda *args: plain(*args).withColumn(
+        "value", F.udf(seen, useArrow=False)("value")))
+    return read
+
+
+def test_rolling_reduce_reads_failing_lines_with_the_others(spark, tmp_path, monkeypatch):
+    # Made-up lines; the second and the last fail.
+    lines = ["a, 100, 1.0", "broken", "a, 200, 2.0", "b, 300, 3.0", ", 400, 4.0", "a, x, 5.0"]
+    root, out = write_lines(str(tmp_path), "sensor_lines", lines), str(tmp_path / "out")
+    read = counting_reads(spark, monkeypatch)
+    sensor_stream.run_rolling_reduce(spark, f"{root}/sensor_lines.parquet", out)
+    assert read.value == 2 * len(lines)      # once for the readings and failures, once for the totals in the state
+    failed = spark.read.parquet(f"{out}/quarantine").orderBy("seq").collect()
+    assert [(r.seq, r.source_file, r.value, r.reason) for r in failed] == [
+        (1, "f.txt", "broken", "fields"), (5, "f.txt", "a, x, 5.0", "time")]
+    assert sorted(tuple(r) for r in sensor_stream.rolling_reduced(spark, out).select(
+        "seq", "id", "time", "temperature").collect()) == [
+        (0, "a", 100, 1.0), (2, "a", 101, 12.0), (3, "b", 300, 3.0), (4, "", 400, 4.0)]
+
+
+def nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from nodes(plan.children().apply(i))
+
+
+def test_running_counts_join_their_rows_once(spark):
+    """By key and block; a second join, by key alone, would gather a busy key in one task."""
+    rows = spark.range(100).selectExpr("id as seq", "id % 7 as k", "id * 10 as t", "id || 'x' as carried")
+    how = {"key": "k", "order": "seq", "first_col": "t"}
+    plan = running_batch(rows, key_totals(rows, **how), **how)._jdf.queryExecution().optimizedPlan()
+    joins = [node for node in nodes(plan) if node.nodeName() == "Join" and "carried" in node.output().toString()]
+    assert len(joins) == 1 and "_blk" in joins[0].condition().toString()
