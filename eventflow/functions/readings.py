sensor_split_union_job: parse each sensor line once and select all tags in one pass

Symptom: The job took 7,187 CPU seconds a GB to cut lines in three and compare a temperature.
Evidence: One stage of 122 s read the lines three times, once for each part of the union. In each pass the pattern that trims a field ran about twenty times a line and those for numbers about ten times, because Spark computes an expression anew wherever it is named.
Fix: The trimmed texts and the numbers of a line become columns before the reading is put together, and white space is cut by the built-in trim. A reading is now emitted once for each selection of tags that takes it, instead of scanning for each selection.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1662 -> 191 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 54 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9540 -> 642 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.14 GB, longest task 150 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1948 -> 198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 63 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,20 +9,18 @@ a signed 64-bit integer; ``temperature`` a decimal number with optional exponent
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_TRIMMED = "".join(map(chr, range(0x21)))
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NAN = r"^[+-]?NaN\z"
 _INFINITY = r"^[+-]?Infinity\z"
 
 
-def _trim(c: Column) -> Column:
-    return F.regexp_replace(c, _TRIM, "")
-
-
 def _to_double(text: Column) -> Column:
     return (F.when(text.rlike(_DECIMAL), text.try_cast("double"))
             .when(text.rlike(_NAN), F.lit(float("nan")))
@@ -30,20 +28,29 @@ def _to_double(text: Column) -> Column:
                   F.when(text.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))))
 
 
-def parse_reading(value: Column) -> Column:
+def line_texts(value: Column) -> list[Column]:
+    """The first three fields of a line, trimmed; null where the line has fewer."""
+    fields = F.split(value, ",", -1)
+    return [F.btrim(F.get(fields, F.lit(i)), F.lit(_TRIMMED)) for i in range(3)]
+
+
+def text_numbers(time_text: Column, temperature_text: Column) -> list[Column]:
+    """Time and temperature as numbers; null where the text is none."""
+    return [F.when(time_text.rlike(_INTEGER), time_text.try_cast("long")), _to_double(temperature_text)]
+
+
+def parse_reading(value: Column, texts: Sequence[Column] | None = None,
+                  numbers: Sequence[Column] | None = None) -> Column:
     """``struct<id string, time bigint, temperature double, reason string>``.
 
     ``reason`` is null for a parsed reading; then all three fields are set.  For a failing
-    line the fields are null.
+    line the fields are null.  The result names every field several times, and Spark computes an
+    expression anew wherever it is named.  Over many lines, first make columns of the line's
+    :func:`line_texts` and their :func:`text_numbers`, and pass those columns.
     """
-    fields = F.split(value, ",", -1)
-    n = F.coalesce(F.size(fields), F.lit(0))
-    id_text = _trim(F.get(fields, 0))
-    time_text = _trim(F.get(fields, 1))
-    temp_text = _trim(F.get(fields, 2))
-    time = F.when(time_text.rlike(_INTEGER), time_text.try_cast("long"))
-    temperature = _to_double(temp_text)
-    reason = (F.when(n < 3, F.lit("fields"))
+    id_text, time_text, temperature_text = texts or line_texts(value)
+    time, temperature = numbers or text_numbers(time_text, temperature_text)
+    reason = (F.when(temperature_text.isNull(), F.lit("fields"))
               .when(time.isNull(), F.lit("time"))
               .when(temperature.isNull(), F.lit("temperature")))
     ok = reason.isNull()

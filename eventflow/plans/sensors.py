@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.once import with_columns_once
-from eventflow.functions.readings import parse_reading
+from eventflow.functions.readings import line_texts, parse_reading, text_numbers
 from eventflow.operators.prefix import keyed_running
 from eventflow.operators.store import latest_per_key
 from eventflow.session import fresh_dir
@@ -34,7 +34,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_parsed(lines: DataFrame) -> DataFrame:
     """Lines plus ``id``, ``time``, ``temperature`` and the failure ``reason`` (null if parsed)."""
-    parsed = with_columns_once(lines, {"_r": parse_reading(F.col("value"))})
+    texts, numbers = ("_id", "_time", "_temperature"), ("_seconds", "_degrees")
+    split = lines.withColumns(dict(zip(texts, line_texts(F.col("value")))))
+    converted = split.withColumns(dict(zip(numbers, text_numbers(*map(F.col, texts[1:])))))
+    reading = parse_reading(F.col("value"), [F.col(c) for c in texts], [F.col(c) for c in numbers])
+    parsed = with_columns_once(converted, {"_r": reading})
     return parsed.select(*lines.columns, "_r.id", "_r.time", "_r.temperature", "_r.reason")
 
 
@@ -85,9 +89,17 @@ def split_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.select("seq", "id", "time", "temperature", F.array(high_low(F.col("temperature"))).alias("tags"))
 
 
-def select_by_tags(r: DataFrame, wanted: Sequence[str]) -> DataFrame:
+def select_by_tags(r: DataFrame, *selections: Sequence[str]) -> DataFrame:
+    """The readings that each selection of tags takes, as one bag (no distinct).
+
+    All selections are made in one pass: a reading comes once for each that wants its tag.
+    """
     tagged = r.withColumn("tags", F.array(high_low(F.col("temperature"))))
-    chosen = tagged.where(F.arrays_overlap("tags", F.array(*[F.lit(t) for t in wanted])))
+    taken = [F.arrays_overlap("tags", F.array(*[F.lit(t) for t in wanted])) for wanted in selections]
+    if len(taken) == 1:
+        chosen = tagged.where(taken[0])
+    else:
+        chosen = tagged.select("*", F.explode(F.filter(F.array(*taken), lambda wants: wants)))
     return chosen.select("seq", "id", "time", "temperature", F.col("tags")[0].alias("tag"))
 
 
@@ -97,9 +109,7 @@ def select_tags(spark: SparkSession, tables_dir: str, *, wanted: Sequence[str] =
 
 def split_union(r: DataFrame) -> DataFrame:
     """High readings, low readings and high readings again, as one bag (no distinct)."""
-    high = select_by_tags(r, ["high"])
-    low = select_by_tags(r, ["low"])
-    return high.unionByName(low).unionByName(high)
+    return select_by_tags(r, ["high"], ["low"], ["high"])
 
 
 def sensor_split_union(spark: SparkSession, tables_dir: str) -> DataFrame:

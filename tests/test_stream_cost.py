@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from eventflow.plans.sensors import readings
 from eventflow.sources.landed import MESSAGE_SCHEMA
 from eventflow.streaming import abandoned, retry
 from eventflow.streaming import sensors as sensor_stream
@@ -82,6 +83,24 @@ def test_rolling_reduce_reads_failing_lines_with_the_others(spark, tmp_path, mon
         (0, "a", 100, 1.0), (2, "a", 101, 12.0), (3, "b", 300, 3.0), (4, "", 400, 4.0)]
 
 
+def test_split_union_reads_each_line_once(spark, tmp_path, monkeypatch):
+    # Made-up lines: high, failing, exactly at the threshold, NaN, an empty id, and a repeated high reading.
+    lines = ["a, 1, 31", "broken", "a, 2, 30", "b, 3, NaN", ", 4, -1", "a, 1, 31"]
+    root, out = write_lines(str(tmp_path), "sensor_lines", lines), str(tmp_path / "out")
+    read = counting_reads(spark, monkeypatch)
+    sensor_stream.run_split_union(spark, f"{root}/sensor_lines.parquet", out)
+    assert read.value == len(lines)
+    rows = spark.read.parquet(f"{out}/union").select("seq", "id", "tag").collect()
+    assert sorted(tuple(r) for r in rows) == [(0, "a", "high"), (0, "a", "high"), (2, "a", "low"), (3, "b", "low"),
+                                              (4, "", "low"), (5, "a", "high"), (5, "a", "high")]
+
+
+def test_each_field_of_a_line_is_parsed_once(spark):
+    lines = spark.range(1).selectExpr("id as seq", "'f' as source_file", "id || ', 1, 2' as value")
+    plan = readings(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 4          # an integer, and a decimal number, NaN or infinity
+
+
 def nodes(plan):
     yield plan
     for i in range(plan.children().size()):
