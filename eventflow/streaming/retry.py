@@ -23,7 +23,14 @@ from eventflow.plans.verdicts import decide_pending
 from eventflow.session import fresh_dir
 from eventflow.sources.landed import CLICK_TOPIC, OUTPUT_TOPIC, table_path
 from eventflow.streaming.click_job import STORE_SCHEMA, WAITING_SCHEMA, new_clicks, new_purchases, still_stored
-from eventflow.streaming.feeds import FINAL_BATCH, FeedProgress, close_job, message_stream, require_open
+from eventflow.streaming.feeds import (
+    FINAL_BATCH,
+    FeedProgress,
+    close_job,
+    message_stream,
+    require_open,
+    stored_messages,
+)
 from eventflow.streaming.runner import run
 from eventflow.streaming.state import VersionedState, read_batches, state_on_disk, stored, write_batch
 
@@ -56,10 +63,10 @@ def _decide(clicks: DataFrame, purchases: DataFrame, until: Column, batch_id: in
 
 def retry_round(batch: DataFrame, batch_id: int, out_dir: str, state: _State,
                 ttl_seconds: int = STORE_TTL_SECONDS) -> None:
-    with stored(state.pending.spark, decode_events(batch)) as decoded:
-        if decoded.isEmpty():
+    with stored_messages(state.pending.spark, decode_events(batch)) as (decoded, noted):
+        if not noted["messages"]:
             return
-        progress = state.progress.advance(decoded, batch_id)
+        progress = state.progress.advance(noted, batch_id)
         clicks = state.pending.before(batch_id).unionByName(new_clicks(decoded, CLICK_TOPIC))
         purchases = state.purchases.before(batch_id).unionByName(new_purchases(decoded))
         # More purchases written at the very instant of the newest one may follow.

@@ -11,6 +11,7 @@ from eventflow.plans.sensors import readings
 from eventflow.sources.landed import MESSAGE_SCHEMA
 from eventflow.streaming import abandoned, retry
 from eventflow.streaming import sensors as sensor_stream
+from eventflow.streaming.feeds import stored_messages
 from eventflow.streaming.keyed import key_totals, running_batch
 from tests.builders import write_lines
 
@@ -83,6 +84,18 @@ def test_rolling_reduce_reads_failing_lines_with_the_others(spark, tmp_path, mon
         (0, "a", 100, 1.0), (2, "a", 101, 12.0), (3, "b", 300, 3.0), (4, "", 400, 4.0)]
 
 
+def test_progress_is_noted_while_a_batch_is_stored(spark):
+    batch = messages(spark, "BPE_CLICK", 5).unionByName(messages(spark, "BPE_BUY", 3))
+    minute = 60_000_000
+    noon = int(NOON.timestamp()) * 1_000_000
+    untimed = batch.withColumn("written_at", F.lit(None).cast("timestamp"))
+    with stored_messages(spark, batch.unionByName(untimed)) as (table, noted):
+        assert noted == {"messages": 16, "clicks_to": noon + 4 * minute, "purchases_to": noon + 2 * minute}
+        assert table.where(F.col("written_us") >= noon + 3 * minute).count() == 2
+    with stored_messages(spark, batch.where("topic = 'BPE_CYCLE'")) as (_, noted):
+        assert noted == {"messages": 0, "clicks_to": None, "purchases_to": None}
+
+
 def test_split_union_reads_each_line_once(spark, tmp_path, monkeypatch):
     # Made-up lines: high, failing, exactly at the threshold, NaN, an empty id, and a repeated high reading.
     lines = ["a, 1, 31", "broken", "a, 2, 30", "b, 3, NaN", ", 4, -1", "a, 1, 31"]
